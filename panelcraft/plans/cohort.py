@@ -403,3 +403,24 @@ def age_range_rules(members: DataFrame, cfg: CohortConfig = CohortConfig()) -> D
     rules.append((age > F.lit(AGE_EDGES[-1] - 1), AGE_LABELS[-1]))
     frozen = status_flag("p_estado", STATUS_FROZEN)
     return members.select("p_id", apply_rules(frozen, rules).alias("age_range"))
+
+
+def merge_engagement_files(report: DataFrame, opens: DataFrame, clicks: DataFrame,
+                           key: str = "p_codigo") -> DataFrame:
+    """Left-merge external open and click lists into ``report`` on ``key``.
+
+    Every column of the lists is kept (a name already in the report gets an
+    ``_open`` or ``_click`` suffix), each matching list row repeats the
+    report row, and ``opened`` / ``clicked`` are 1 for matched rows and NULL
+    otherwise.
+    """
+    out = report
+    for side, suffix, flag in ((opens, "_open", "opened"), (clicks, "_click", "clicked")):
+        taken = set(out.columns)
+        renamed = side.select(
+            F.col(key).alias("__merge_key"),
+            *[F.col(c).alias(c + suffix if c in taken else c) for c in side.columns if c != key],
+            F.lit(1).alias(flag))
+        out = out.join(renamed, out[key] == renamed["__merge_key"], "left").drop("__merge_key")
+        out = out.withColumn(flag, F.col(flag).cast("int"))
+    return out
