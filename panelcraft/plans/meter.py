@@ -66,13 +66,17 @@ def ingest_device_activity(device_activity: DataFrame, output: str, quarantine:
 
     Invalid date keys go to ``quarantine`` with their reason; exact repeated
     valid rows are dropped (a distinct, combined map-side so a large group of
-    copies collapses before the shuffle). Partitions are overwritten
-    dynamically, so a rerun after a stop replaces what it writes and never
-    duplicates rows. Returns the loaded table read back.
+    copies collapses before the shuffle). The distinct rows are then
+    rebalanced on the date key: adaptive execution packs each date into
+    files of the advisory partition size and splits a hot date over several
+    tasks, instead of every distinct task writing a small file into every
+    date folder. Partitions are overwritten dynamically, so a rerun after a
+    stop replaces what it writes and never duplicates rows. Returns the
+    loaded table read back.
     """
     spark = device_activity.sparkSession
     valid, quarantined = valid_activity_rows(device_activity, first, last)
-    (valid.distinct().write.mode("overwrite")
+    (valid.distinct().hint("rebalance", "activity_date_key").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("activity_date_key").parquet(output))
     quarantined.write.mode("overwrite").parquet(quarantine)
