@@ -11,11 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.functions.dates import date_lit
 from panelcraft.operators.joins import null_first_key
+from panelcraft.operators.ordering import number_rows
 
 
 def distinct_count(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -127,23 +128,95 @@ def baseline_count(df: DataFrame, key: str, scope: Column,
     )
 
 
-def missing_items(df: DataFrame, key: str, item: str, null_item: str = "NA") -> DataFrame:
-    """For each non-NULL ``key``: ``missing``, the sorted array of universe items
-    it has no row with.
+# Universes of at most this many items are listed in full and attached to
+# every key; larger ones are numbered and only the gaps are expanded.
+MAX_LISTED_ITEMS = 10_000
 
-    The universe is every distinct ``item`` (NULL written ``null_item``), taken
-    before NULL keys are dropped. It is computed once as a scalar subquery and
-    subtracted per key with ``array_except``; no pairs are enumerated, and each
-    key's present set is reduced to distinct items first.
+
+def _universe_and_present(df: DataFrame, key: str, item: str, null_item: str,
+                          within: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    items = F.coalesce(F.col(item), F.lit(null_item)).alias("__i")
+    universe = df.select(*within, items).distinct()
+    present = df.where(F.col(key).isNotNull()).select(*within, key, items).distinct()
+    return universe, present
+
+
+def _listed_missing(universe: DataFrame, present: DataFrame, key: str,
+                    within: Sequence[str]) -> DataFrame:
+    """Missing arrays against a universe whose size was checked to be small.
+
+    The listed universe reaches each key as a scalar subquery (no groups) or
+    a broadcast per-group list, both bounded by the checked size.
+    """
+    have = present.groupBy(*within, key).agg(F.collect_list("__i").alias("__present"))
+    if within:
+        lists = universe.groupBy(*within).agg(F.collect_list("__i").alias("__universe"))
+        have = have.join(F.broadcast(lists), list(within), "inner")
+        everything = F.col("__universe")
+    else:
+        everything = universe.agg(F.collect_list("__i")).scalar()
+    missing = F.sort_array(F.array_except(everything, F.col("__present")))
+    return have.select(*within, key, missing.alias("missing")).where(F.size("missing") > 0)
+
+
+def _numbered_missing_pairs(universe: DataFrame, present: DataFrame, key: str,
+                            within: Sequence[str], size: int) -> DataFrame:
+    """Missing (key, item) pairs of a large universe, in time linear in input and output.
+
+    Items are numbered in (group, item) order, so each group's items hold one
+    run of positions. A key's missing items are the gaps between the
+    positions of its present items (and before the first and after the
+    last), so only the gaps are expanded and no (key, item) grid is built.
+    """
+    order = [F.col(c).asc_nulls_first() for c in within] + [F.col("__i")]
+    numbered = number_rows(universe, order, "__pos")
+    have = present.join(numbered, [*within, "__i"], "inner").select(*within, key, "__pos")
+    if within:
+        bounds = numbered.groupBy(*within).agg(F.min("__pos").alias("__lo"), F.max("__pos").alias("__hi"))
+        have = have.join(bounds, list(within), "inner")
+        lo, hi = F.col("__lo"), F.col("__hi")
+    else:
+        lo, hi = F.lit(1).cast("long"), F.lit(size).cast("long")
+    previous = F.lag("__pos").over(Window.partitionBy(*within, key).orderBy("__pos"))
+    before = have.select(*within, key, F.coalesce(previous + 1, lo).alias("__from"),
+                         (F.col("__pos") - 1).alias("__to"))
+    after = have.groupBy(*within, key).agg((F.max("__pos") + 1).alias("__from"),
+                                           F.max(hi).alias("__to"))
+    gaps = before.unionByName(after).where(F.col("__from") <= F.col("__to"))
+    spots = gaps.select(*within, key, F.explode(F.sequence("__from", "__to")).alias("__pos"))
+    named = spots.join(numbered.select("__pos", "__i"), "__pos", "inner")
+    return named.select(*within, key, "__i")
+
+
+def missing_items(df: DataFrame, key: str, item: str, null_item: str = "NA",
+                  within: Sequence[str] = (), max_listed: int = MAX_LISTED_ITEMS) -> DataFrame:
+    """For each non-NULL ``key`` missing at least one item: ``missing``, the
+    sorted array of universe items it has no row with.
+
+    The universe is every distinct ``item`` (NULL written ``null_item``),
+    taken before NULL keys are dropped; with ``within`` columns, universes
+    and keys are per group. No (key, item) grid is built: a universe of at
+    most ``max_listed`` items is listed once and subtracted per key with
+    ``array_except``; a larger one is numbered and only each key's gaps are
+    expanded. Each key's present set is reduced to distinct items first.
     """
-    items = F.coalesce(F.col(item), F.lit(null_item))
-    universe = df.select(F.sort_array(F.collect_set(items)).alias("u")).scalar()
-    present = (df.where(F.col(key).isNotNull()).select(key, items.alias("__i")).distinct()
-               .groupBy(key).agg(F.collect_list("__i").alias("__present")))
-    return present.select(key, F.sort_array(F.array_except(universe, F.col("__present"))).alias("missing"))
+    within = list(within)
+    universe, present = _universe_and_present(df, key, item, null_item, within)
+    size = universe.count()
+    if size <= max_listed:
+        return _listed_missing(universe, present, key, within)
+    pairs = _numbered_missing_pairs(universe, present, key, within, size)
+    return pairs.groupBy(*within, key).agg(F.sort_array(F.collect_list("__i")).alias("missing"))
 
 
-def missing_pairs(df: DataFrame, key: str, item: str, null_item: str = "NA") -> DataFrame:
+def missing_pairs(df: DataFrame, key: str, item: str, null_item: str = "NA",
+                  within: Sequence[str] = (), max_listed: int = MAX_LISTED_ITEMS) -> DataFrame:
     """Long form of :func:`missing_items`: one row per (key, missing item)."""
-    return (missing_items(df, key, item, null_item)
-            .select(key, F.explode("missing").alias(item)))
+    within = list(within)
+    universe, present = _universe_and_present(df, key, item, null_item, within)
+    size = universe.count()
+    if size <= max_listed:
+        listed = _listed_missing(universe, present, key, within)
+        return listed.select(*within, key, F.explode("missing").alias(item))
+    pairs = _numbered_missing_pairs(universe, present, key, within, size)
+    return pairs.withColumnRenamed("__i", item)

@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 
 from panelcraft.config import AuditConfig
 from panelcraft.functions.dates import within_months
+from panelcraft.operators.ordering import number_rows
 from panelcraft.operators.aggregates import (
     baseline_count,
     first_distinct,
     first_per_group,
     majority_value,
     missing_items,
+    missing_pairs,
 )
 from panelcraft.sources.tables import PanelTables
 
@@ -97,17 +99,17 @@ def destination_counts(extract: DataFrame) -> DataFrame:
 
 
 def ordered_destination_counts(extract: DataFrame) -> DataFrame:
-    """:func:`destination_counts` numbered by (source_var, dest_var), NULLs first.
+    """:func:`destination_counts` numbered by (source_var, dest_var), NULLs
+    first, in that order.
 
-    A global row number needs one ordered pass; the input is one row per
-    distinct pair, which the mapping lookup bounds.
+    Positions come from a distributed sort (:func:`number_rows`), not from a
+    window without partitions, which would pass every row through one task.
     """
-    from pyspark.sql import Window
-
     counts = destination_counts(extract)
-    order = Window.orderBy(F.col("source_var").asc_nulls_first(), F.col("dest_var").asc_nulls_first())
-    return counts.select(F.row_number().over(order).cast("int").alias("pos"),
-                         "source_var", "dest_var", "n")
+    order = [F.col("source_var").asc_nulls_first(), F.col("dest_var").asc_nulls_first()]
+    numbered = number_rows(counts, order, "pos")
+    return (numbered.select(F.col("pos").cast("int").alias("pos"), "source_var", "dest_var", "n")
+            .orderBy("pos"))
 
 
 def reference_variable(extract: DataFrame, cfg: AuditConfig = AuditConfig()) -> DataFrame:
@@ -154,23 +156,14 @@ def missing_campaigns(extract: DataFrame) -> DataFrame:
 def missing_campaign_pairs(extract: DataFrame) -> DataFrame:
     """One row per (source_var, campaign) with no mapping: the long form of
     :func:`missing_campaigns`."""
-    missing = missing_items(extract, "source_var", "campaign")
-    return missing.select("source_var", F.explode("missing").alias("campaign"))
+    return missing_pairs(extract, "source_var", "campaign")
 
 
 def missing_campaigns_by_country(extract_by_country: DataFrame) -> DataFrame:
     """:func:`missing_campaigns` with the universe and lists built per country."""
-    items = F.coalesce(F.col("campaign"), F.lit("NA"))
-    universe = (extract_by_country.groupBy("country")
-                .agg(F.collect_set(items).alias("__universe")))
-    present = (extract_by_country.where(F.col("source_var").isNotNull())
-               .select("country", "source_var", items.alias("__i")).distinct()
-               .groupBy("country", "source_var").agg(F.collect_list("__i").alias("__present")))
-    joined = present.join(universe, "country", "inner")
-    missing = F.sort_array(F.array_except("__universe", "__present"))
-    return (joined.select("country", "source_var", missing.alias("missing"))
-            .where(F.size("missing") > 0)
-            .select("country", "source_var", F.array_join("missing", ", ").alias("missing_campaigns")))
+    missing = missing_items(extract_by_country, "source_var", "campaign", within=["country"])
+    return missing.select("country", "source_var",
+                          F.array_join("missing", ", ").alias("missing_campaigns"))
 
 
 def majority_destinations(extract: DataFrame) -> DataFrame:
