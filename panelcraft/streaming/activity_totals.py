@@ -6,18 +6,23 @@ nothing is dropped as late. Offsets, commits and state live under the
 checkpoint location: a restarted query resumes from the last committed
 batch, and files already processed are never read twice.
 
-Each micro-batch publishes the complete totals with an overwrite of the
-table folder, which is idempotent: if a batch is replayed after a crash it
-writes the same rows again.
+The stream runs in update mode: each micro-batch publishes only the totals
+it changed (see :mod:`panelcraft.streaming.changes`), so a batch costs as
+much as its new files, not as much as every member seen so far.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcraft.sources.schemas import DAILY_ACTIVITY
+from panelcraft.streaming.changes import publish_changes, read_latest
+
+TOTALS = T.StructType([T.StructField("panelist_code", T.StringType()),
+                       T.StructField("days", T.LongType())])
 
 
 def activity_totals(stream: DataFrame) -> DataFrame:
@@ -39,15 +44,12 @@ def start_activity_totals(spark: SparkSession, source: str, table: str, checkpoi
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     totals = activity_totals(reader.parquet(source))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (totals.writeStream.outputMode("update").foreachBatch(publish_changes(table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_activity_totals(spark: SparkSession, table: str) -> DataFrame:
-    """The published totals."""
-    return spark.read.schema("panelist_code string, days bigint").parquet(table)
+    """The published totals: each member code's latest count."""
+    return read_latest(spark, table, TOTALS, "panelist_code")

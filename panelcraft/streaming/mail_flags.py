@@ -4,9 +4,13 @@ Exact repeated events are dropped by streaming deduplication, then one
 stateful aggregate per member code keeps the distinct opened and clicked
 message ids and the earliest open time. Distinct sets are what an exact
 distinct count needs; sizes are taken only when results are published.
-There is no watermark, so late events are counted, never dropped. State,
-offsets and commits live under the checkpoint location, so a restart
-resumes without counting a file twice.
+There is no watermark, so late events are counted, never dropped; the
+price is that the deduplication state keeps every distinct event, which is
+why :data:`panelcraft.session.RECOMMENDED_CONF` selects the RocksDB state
+store (state on executor disk, not in the heap). State, offsets and commits
+live under the checkpoint location, so a restart resumes without counting a
+file twice. The stream runs in update mode and publishes only the members
+whose flags changed (see :mod:`panelcraft.streaming.changes`).
 """
 
 from __future__ import annotations
@@ -15,12 +19,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcraft.config import RECRUITMENT_PROJECTS
 from panelcraft.sources.schemas import MAIL_EVENTS
+from panelcraft.streaming.changes import publish_changes, read_latest
 
-FLAG_COLUMNS = "p_codigo string, n_opens bigint, n_clicks bigint, first_open_at timestamp_ntz"
+FLAGS = T.StructType([
+    T.StructField("p_codigo", T.StringType()),
+    T.StructField("n_opens", T.LongType()),
+    T.StructField("n_clicks", T.LongType()),
+    T.StructField("first_open_at", T.TimestampNTZType()),
+])
 
 
 def mail_flags(events: DataFrame, projects: Sequence[str] = RECRUITMENT_PROJECTS) -> DataFrame:
@@ -53,15 +64,12 @@ def start_mail_flags(spark: SparkSession, source: str, table: str, checkpoint: s
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     flags = mail_flags(reader.parquet(source), projects)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
-
-    writer = (flags.writeStream.outputMode("complete").foreachBatch(publish)
+    writer = (flags.writeStream.outputMode("update").foreachBatch(publish_changes(table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_mail_flags(spark: SparkSession, table: str) -> DataFrame:
-    """The published mail flags."""
-    return spark.read.schema(FLAG_COLUMNS).parquet(table)
+    """The published mail flags: each member code's latest values."""
+    return read_latest(spark, table, FLAGS, "p_codigo")

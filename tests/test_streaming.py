@@ -46,3 +46,18 @@ def test_mail_flags_drop_repeats_and_count_second_opens_once(spark, scratch):
     start_mail_flags(spark, src, table, ck).awaitTermination()
     got = {r.p_codigo: (r.n_opens, r.n_clicks, r.first_open_at) for r in read_mail_flags(spark, table).collect()}
     assert got == {"aaaaaaaaaaaa": (1, 1, ts("2022-03-02 09:00:00")), "bbbbbbbbbbbb": (0, 0, None)}
+
+
+def test_change_log_replay_overwrites_and_newest_batch_wins(spark, scratch):
+    from pyspark.sql import types as T
+
+    from panelcraft.streaming.changes import publish_changes, read_latest
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = os.path.join(scratch, "changes")
+    publish = publish_changes(table)
+    publish(spark.createDataFrame([("a", 1), ("b", 5)], schema), 0)
+    publish(spark.createDataFrame([("a", 2)], schema), 1)
+    publish(spark.createDataFrame([("a", 2)], schema), 1)
+    got = {r.k: r.n for r in read_latest(spark, table, schema, "k").collect()}
+    assert got == {"a": 2, "b": 5}
