@@ -47,6 +47,7 @@ from panelcraft.operators.joins import (
     restrict_to,
     top_per_group,
 )
+from panelcraft.session import materialize
 from panelcraft.sources.tables import PanelTables
 
 EXTRACT_COLUMNS = (
@@ -95,6 +96,10 @@ def cohort_codes(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> Dat
             .select("p_codigo").distinct())
 
 
+def _codes(tables: PanelTables, cfg: CohortConfig, codes: DataFrame | None) -> DataFrame:
+    return cohort_codes(tables, cfg) if codes is None else codes
+
+
 def activations(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
     """Participations in the recruitment surveys with an activation outcome,
     with the member's code and status.
@@ -146,19 +151,21 @@ def newest_devices(devices: DataFrame) -> DataFrame:
     return latest_per_key(devices, "pdev_p_id", "pdev_creation_timestamp")
 
 
-def extract_rows(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+def extract_rows(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
+                 inv: DataFrame | None = None) -> DataFrame:
     """Invitations with both attribute groups and newest devices, all columns kept
     (including evt_id, p_id and pdev_id).
 
-    Devices are cut to cohort members before the latest-per-member aggregate;
-    attribute rows are cut by the left join itself.
+    ``inv`` is :func:`invitations`, when the caller has already built it.
+    Devices are cut to the invited members before the latest-per-member
+    aggregate; attribute rows are cut by the left join itself.
     """
-    inv = invitations(tables, cfg)
+    inv = invitations(tables, cfg) if inv is None else inv
     with_attrs = attach_attributes(inv, tables.member_attributes, "p_id", {
         "pv_valor": cfg.main_attribute_ids,
         "sel": cfg.sel_attribute_ids,
     })
-    devices = cohort_newest_devices(tables, cfg)
+    devices = newest_devices(restrict_to(tables.devices, inv, "pdev_p_id", "p_id"))
     return with_attrs.join(devices, with_attrs["p_id"] == devices["pdev_p_id"], "left")
 
 
@@ -224,13 +231,14 @@ def primary_device_per_key(rows: DataFrame) -> DataFrame:
     return top_per_group(scored, "panelist_key", "device_key", "n")
 
 
-def primary_device(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+def primary_device(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
+                   codes: DataFrame | None = None) -> DataFrame:
     """Each cohort code's most active smartphone and its row count ``n``.
 
     ``n`` counts the filtered rows of the device over all cohort members;
     the device with the largest ``n`` wins, the lowest key on a tie.
     """
-    codes = cohort_codes(tables, cfg)
+    codes = _codes(tables, cfg, codes)
     keyed = (restrict_to(tables.members, codes, "p_codigo")
              .where(F.col("panelist_key").isNotNull()).select("panelist_key", "p_codigo"))
     pairs = (meter_rows(tables, cfg)
@@ -243,34 +251,38 @@ def primary_device(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> D
     return top_per_group(scored, "p_codigo", "device_key", "n")
 
 
-def usage_class(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+def usage_class(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
+                codes: DataFrame | None = None) -> DataFrame:
     """Each cohort code with its primary device's ``n`` and ``meter_class``:
     1 if ``n`` reaches the days since the invitation date minus one, 2 if
     lower, NULL without a primary device."""
     days = (cfg.as_of - cfg.invite_date).days
-    codes = cohort_codes(tables, cfg)
-    best = primary_device(tables, cfg).select("p_codigo", "n")
+    codes = _codes(tables, cfg, codes)
+    best = primary_device(tables, cfg, codes).select("p_codigo", "n")
     out = codes.join(best, "p_codigo", "left")
     cls = (F.when(F.col("n") >= F.lit(days - 1), F.lit(1))
            .when(F.col("n") < F.lit(days - 1), F.lit(2)))
     return out.select("p_codigo", "n", cls.cast("int").alias("meter_class"))
 
 
-def geo_states_of_cohort(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+def geo_states_of_cohort(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
+                         codes: DataFrame | None = None) -> DataFrame:
     """Geolocation states of cohort codes as (p_codigo, geoloc_state); the date is dropped."""
-    geo = restrict_to(tables.geo_states, cohort_codes(tables, cfg), "panelist_code", "p_codigo")
+    geo = restrict_to(tables.geo_states, _codes(tables, cfg, codes), "panelist_code", "p_codigo")
     return geo.select(F.col("panelist_code").alias("p_codigo"), F.col("state").alias("geoloc_state"))
 
 
-def meter_status_of_cohort(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+def meter_status_of_cohort(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
+                           codes: DataFrame | None = None) -> DataFrame:
     """Meter app status of members whose code is a cohort code and who have a warehouse key."""
-    m = restrict_to(tables.members, cohort_codes(tables, cfg), "p_codigo")
+    m = restrict_to(tables.members, _codes(tables, cfg, codes), "p_codigo")
     return m.where(F.col("panelist_key").isNotNull()).select("p_codigo", "meter_status")
 
 
-def regions_of_cohort(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+def regions_of_cohort(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
+                      codes: DataFrame | None = None) -> DataFrame:
     """Region name of members whose code is a cohort code, as (p_codigo, region)."""
-    m = restrict_to(tables.members, cohort_codes(tables, cfg), "p_codigo")
+    m = restrict_to(tables.members, _codes(tables, cfg, codes), "p_codigo")
     return resolve_region(m, tables.locations, cfg.region_countries).select("p_codigo", "region")
 
 
@@ -280,14 +292,15 @@ def recruitment_mail(tables: PanelTables, cfg: CohortConfig = CohortConfig()) ->
         F.col("mail_tags_project").isin(list(cfg.projects)) & F.col("mail_tags_panelist").isNotNull())
 
 
-def mail_engagement(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+def mail_engagement(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
+                    codes: DataFrame | None = None) -> DataFrame:
     """Per cohort code: distinct opened and clicked messages of recruitment mail
     and their 0 / 1 flags; codes without engagement get zeros.
 
     Events are reduced to distinct (code, type, message) before counting, so
     repeats and second opens count once.
     """
-    codes = cohort_codes(tables, cfg)
+    codes = _codes(tables, cfg, codes)
     mail = restrict_to(recruitment_mail(tables, cfg)
                        .where(F.col("event_type").isin("Open", "Click")),
                        codes, "mail_tags_panelist", "p_codigo")
@@ -317,9 +330,10 @@ def mail_lists(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataF
     return opens.unionByName(clicks)
 
 
-def open_click_flags(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+def open_click_flags(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
+                     codes: DataFrame | None = None) -> DataFrame:
     """Per cohort code: ``opened`` and ``clicked`` 1 or NULL (never 0)."""
-    codes = cohort_codes(tables, cfg)
+    codes = _codes(tables, cfg, codes)
     lists = restrict_to(mail_lists(tables, cfg), codes, "p_codigo")
     flags = lists.groupBy("p_codigo").agg(
         F.max(F.when(F.col("kind") == "open", F.lit(1))).alias("opened"),
@@ -328,14 +342,16 @@ def open_click_flags(tables: PanelTables, cfg: CohortConfig = CohortConfig()) ->
     return out.select("p_codigo", F.col("opened").cast("int"), F.col("clicked").cast("int"))
 
 
-def cohort_activity(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+def cohort_activity(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
+                    codes: DataFrame | None = None) -> DataFrame:
     """Daily activity rows of cohort codes, unchanged and never duplicated."""
-    return restrict_to(tables.daily_activity, cohort_codes(tables, cfg), "panelist_code", "p_codigo")
+    return restrict_to(tables.daily_activity, _codes(tables, cfg, codes), "panelist_code", "p_codigo")
 
 
-def cohort_activity_matrix(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
+def cohort_activity_matrix(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
+                           codes: DataFrame | None = None) -> DataFrame:
     """Activity matrix of the cohort codes over the configured days."""
-    matrix = activity_matrix(cohort_activity(tables, cfg), "panelist_code", "date",
+    matrix = activity_matrix(cohort_activity(tables, cfg, codes), "panelist_code", "date",
                              cfg.activity_start, cfg.activity_days)
     return matrix.withColumnRenamed("panelist_code", "p_codigo")
 
@@ -349,20 +365,28 @@ def _left_on_code(df: DataFrame, side: DataFrame) -> DataFrame:
 
 def report_rows(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
     """The report before projection: extract rows joined on member code to every
-    side table, with all derived columns."""
-    base = extract_rows(tables, cfg)
-    acts = restrict_to(activations(tables, cfg), cohort_codes(tables, cfg), "p_codigo")
+    side table, with all derived columns.
+
+    The invitations and the cohort's member codes are each built once and
+    saved to the shared folder, so the member and event tables are scanned
+    once for all the side tables that are cut to the cohort.
+    """
+    inv = materialize(invitations(tables, cfg))
+    codes = materialize(inv.where(F.col("p_codigo").isNotNull()).select("p_codigo").distinct())
+    base = extract_rows(tables, cfg, inv)
+    acts = restrict_to(activations(tables, cfg), codes, "p_codigo")
     act_marks = acts.select("p_codigo", F.lit(1).alias("activated"))
 
     out = _left_on_code(base, act_marks)
     out = out.withColumn("activated", F.coalesce("activated", F.lit(0)).cast("int"))
-    out = _left_on_code(out, geo_states_of_cohort(tables, cfg))
-    out = _left_on_code(out, primary_device(tables, cfg))
-    out = _left_on_code(out, meter_status_of_cohort(tables, cfg).withColumnRenamed("meter_status", "__meter"))
+    out = _left_on_code(out, geo_states_of_cohort(tables, cfg, codes))
+    out = _left_on_code(out, primary_device(tables, cfg, codes))
+    out = _left_on_code(out, meter_status_of_cohort(tables, cfg, codes)
+                        .withColumnRenamed("meter_status", "__meter"))
     out = out.withColumn("meter_status", F.col("__meter")).drop("__meter")
-    out = _left_on_code(out, regions_of_cohort(tables, cfg))
-    out = _left_on_code(out, open_click_flags(tables, cfg))
-    out = _left_on_code(out, cohort_activity_matrix(tables, cfg))
+    out = _left_on_code(out, regions_of_cohort(tables, cfg, codes))
+    out = _left_on_code(out, open_click_flags(tables, cfg, codes))
+    out = _left_on_code(out, cohort_activity_matrix(tables, cfg, codes))
 
     age = age_years("p_fecha_nacimiento", cfg.as_of)
     months = calendar_months(as_date("p_fecha_registro"), as_date("evt_fecha_creacion"))

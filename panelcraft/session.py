@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
 # runtime sizes (broadcasting a side only when it really is small), splits
@@ -51,3 +51,14 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     """``<work root>/panelcraft/<name>``; with ``fresh`` a new subfolder per call."""
     path = f"{work_root(spark)}/panelcraft/{name}"
     return f"{path}/{uuid.uuid4().hex}" if fresh else path
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` saved to the shared checkpoint folder and read back, lineage cut.
+
+    For an intermediate result that several branches of one plan read: its
+    inputs are scanned once, and a task lost later recomputes from the saved
+    copy instead of from the sources.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
