@@ -39,7 +39,7 @@ from panelcraft.operators.aggregates import (
 )
 from panelcraft.operators.joins import attach_attributes, enrich, resolve_region
 from panelcraft.plans import audit, cohort, meter
-from panelcraft.session import work_dir
+from panelcraft.session import materialize, work_dir
 from panelcraft.sources.csv import SEMICOLON_NA, read_csv, write_csv
 from panelcraft.sources.schemas import MEMBER_ATTRIBUTES
 from panelcraft.sources.sinks import export_dated, write_snapshot
@@ -57,8 +57,8 @@ def _t(spark: SparkSession, root: str) -> PanelTables:
     return PanelTables(spark, root)
 
 
-def _extract(spark: SparkSession, root: str) -> DataFrame:
-    return audit.mapping_extract(_t(spark, root), AUDIT)
+def _extract(spark: SparkSession, root: str, cfg: AuditConfig = AUDIT) -> DataFrame:
+    return audit.mapping_extract(_t(spark, root), cfg)
 
 
 # ------------------------------------------------------------- daily activity
@@ -288,9 +288,14 @@ def usage_class(spark: SparkSession, root: str) -> DataFrame:
     return cohort.usage_class(_t(spark, root), COHORT)
 
 
-def cohort_report(spark: SparkSession, root: str) -> DataFrame:
-    """Build the cohort report and publish it as a snapshot table."""
-    report = cohort.cohort_report(_t(spark, root), COHORT)
+def cohort_report(spark: SparkSession, root: str, cfg: CohortConfig = COHORT) -> DataFrame:
+    """Build the cohort report and publish it as a snapshot table.
+
+    ``cfg`` carries the run's parameters: the ``as_of`` date, the recruitment
+    surveys, the install / login cutoff rules, the activity window and the
+    lookup ids.
+    """
+    report = cohort.cohort_report(_t(spark, root), cfg)
     return write_snapshot(report, "panel_cohort_report", work_dir(spark, "tables"))
 
 
@@ -461,11 +466,11 @@ def audit_all_countries(spark: SparkSession, root: str) -> DataFrame:
     return audit.missing_campaigns_by_country(ex)
 
 
-def _dated_reports(extract: DataFrame) -> dict[str, DataFrame]:
+def _dated_reports(extract: DataFrame, cfg: AuditConfig = AUDIT) -> dict[str, DataFrame]:
     return {
         "variable_missing_campaign_df": audit.missing_campaigns(extract),
         "output_df1": audit.minority_mappings(extract),
-        "output_df2": audit.panel_corrections(extract, AUDIT),
+        "output_df2": audit.panel_corrections(extract, cfg),
     }
 
 
@@ -475,11 +480,16 @@ def dated_export(spark: SparkSession, root: str) -> DataFrame:
     return export_dated(_dated_reports(extract), work_dir(spark, "exports/dated_export"), AUDIT.run_date)
 
 
-def mapping_audit(spark: SparkSession, root: str) -> DataFrame:
-    """The mapping audit end to end: extract once, four checks, dated exports."""
-    extract = _extract(spark, root).checkpoint()
-    export_dated(_dated_reports(extract), work_dir(spark, "exports/mapping_audit"), AUDIT.run_date)
-    return audit.stack_reports(audit.audit_reports(extract, AUDIT))
+def mapping_audit(spark: SparkSession, root: str, cfg: AuditConfig = AUDIT) -> DataFrame:
+    """The mapping audit end to end: extract once, four checks, dated exports.
+
+    ``cfg`` carries the run's parameters: the scope (country, member status,
+    campaign title pattern, lookback), ``as_of``, the run date of the exports
+    and the expected panel.
+    """
+    extract = materialize(_extract(spark, root, cfg))
+    export_dated(_dated_reports(extract, cfg), work_dir(spark, "exports/mapping_audit"), cfg.run_date)
+    return audit.stack_reports(audit.audit_reports(extract, cfg))
 
 
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:
