@@ -54,11 +54,16 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` saved to the shared checkpoint folder and read back, lineage cut.
+    """``df`` written as Parquet to a fresh folder of the shared work root and
+    read back, lineage cut.
 
     For an intermediate result that several branches of one plan read: its
     inputs are scanned once, and a task lost later recomputes from the saved
-    copy instead of from the sources.
+    copy instead of from the sources. Unlike a checkpoint, a written table
+    carries its real size, so the planner broadcasts it only when it is
+    under the broadcast threshold and shuffles it otherwise.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "stage", fresh=True)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
