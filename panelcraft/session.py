@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +23,50 @@ RECOMMENDED_CONF = {
 }
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`RECOMMENDED_CONF` to a running session."""
-    for key, value in RECOMMENDED_CONF.items():
+# Target size of a scan split and of a shuffle partition after coalescing:
+# small enough to fit one core's share of executor memory without spilling
+# much, large enough that task overhead stays small.
+PARTITION_BYTES = 256 << 20
+
+
+def input_bytes(spark: SparkSession, paths: Sequence[str]) -> int:
+    """Total size of the files under ``paths``, from the file system's listing."""
+    jvm = spark.sparkContext._jvm
+    hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        total += path.getFileSystem(hadoop_conf).getContentSummary(path).getLength()
+    return int(total)
+
+
+def sized_conf(total_bytes: int, partition_bytes: int = PARTITION_BYTES,
+               minimum_partitions: int = 200) -> dict[str, str]:
+    """Partition settings for a job reading ``total_bytes``.
+
+    Scans cut files into ``partition_bytes`` splits. Shuffles start with one
+    partition per ``partition_bytes`` of input (at least
+    ``minimum_partitions``), and adaptive execution coalesces them toward
+    the same size, so a shuffle partition stays near ``partition_bytes``
+    whether the input is gigabytes or a hundred terabytes.
+    """
+    partitions = max(minimum_partitions, -(-total_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+    }
+
+
+def configure(spark: SparkSession, total_bytes: int | None = None) -> SparkSession:
+    """Apply :data:`RECOMMENDED_CONF` to a running session, and with
+    ``total_bytes`` (see :func:`input_bytes`) the partition sizes of
+    :func:`sized_conf`."""
+    settings = dict(RECOMMENDED_CONF)
+    if total_bytes is not None:
+        settings.update(sized_conf(total_bytes))
+    for key, value in settings.items():
         spark.conf.set(key, value)
     return spark
 
