@@ -78,11 +78,27 @@ def date_stamp_col(name: ColumnOrName, day: ColumnOrName) -> Column:
     return F.concat(_col(name), F.lit("_"), F.date_format(_col(day), "yyyy_MM_dd"))
 
 
+def is_date_key(key: ColumnOrName) -> Column:
+    """True when a ``yyyyMMdd`` integer key is a real Gregorian date.
+
+    Plain integer arithmetic (month 1-12, day 1 to the month's length, with
+    the leap-year rule for February), so it costs no string formatting or
+    parsing per row and can never raise. NULL gives NULL.
+    """
+    k = _col(key)
+    y, m, d = F.floor(k / 10000), F.floor(k / 100) % 100, k % 100
+    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
+    february = F.when(leap, F.lit(29)).otherwise(F.lit(28))
+    # 31 for Jan, Mar, May, Jul, Aug, Oct, Dec and 30 for the other months but February.
+    other = F.lit(30) + (m + F.floor(m / 8)) % 2
+    month_days = F.when(m == 2, february).otherwise(other)
+    return y.between(1, 9999) & m.between(1, 12) & (d >= 1) & (d <= month_days)
+
+
 def parse_date_key(key: ColumnOrName) -> Column:
     """The date of a ``yyyyMMdd`` integer key, NULL when it is not a real date."""
     text = F.lpad(_col(key).cast("string"), 8, "0")
-    parsed = F.try_to_date(text, "yyyyMMdd")
-    return F.when(F.date_format(parsed, "yyyyMMdd") == text, parsed)
+    return F.when(is_date_key(key), F.try_to_date(text, "yyyyMMdd"))
 
 
 def date_key_reason(key: ColumnOrName, first: int, last: int) -> Column:
@@ -91,6 +107,6 @@ def date_key_reason(key: ColumnOrName, first: int, last: int) -> Column:
     return (
         F.when(k.isNull(), F.lit("null_date_key"))
         .when(k == 0, F.lit("zero_date_key"))
-        .when(parse_date_key(k).isNull(), F.lit("not_a_date"))
+        .when(~is_date_key(k), F.lit("not_a_date"))
         .when((k < first) | (k > last), F.lit("out_of_range"))
     )

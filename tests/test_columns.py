@@ -11,7 +11,7 @@ from panelcraft.config import (
     CohortConfig,
 )
 from panelcraft.functions.dates import (
-    age_years, calendar_months, date_stamp, months_before, parse_date_key, within_months,
+    age_years, calendar_months, date_stamp, is_date_key, months_before, parse_date_key, within_months,
 )
 from panelcraft.functions.frames import drop_blank, normalize_types
 from panelcraft.functions.labels import apply_rules, band, phase, recode, status_flag
@@ -113,6 +113,23 @@ def test_date_keys_must_be_real_dates(spark):
     assert got == [dt.date(2022, 2, 28), None, None, None, None, None]
 
 
+def test_date_key_check_matches_the_calendar(spark):
+    def real(k):
+        try:
+            dt.date(k // 10000, k // 100 % 100, k % 100)
+            return k > 0
+        except ValueError:
+            return False
+
+    keys = [y * 10000 + m * 100 + d for y in (1900, 1999, 2000, 2022, 2024, 2100)
+            for m in range(0, 14) for d in range(0, 33)]
+    keys += [0, -1, -20220101, 101, 99991231, 100000101, 2147483647]
+    df = spark.createDataFrame([(k,) for k in keys] + [(None,)], "k int")
+    got = {r.k: r.ok for r in df.select("k", is_date_key("k").alias("ok")).collect()}
+    assert got.pop(None) is None
+    assert got == {k: real(k) for k in keys}
+
+
 def test_date_stamp_format():
     assert date_stamp("output_df1", dt.date(2022, 6, 1)) == "output_df1_2022_06_01"
 
