@@ -2,10 +2,13 @@
 
 Design notes for large inputs:
 
-* No operator hints a broadcast. Spark broadcasts a side only when its
+* No operator here hints a broadcast. Spark broadcasts a side only when its
   estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and
   adaptive execution re-checks the real size at runtime, falling back to a
-  sort-merge join beyond it. That is the size check.
+  sort-merge join beyond it. That is the size check. (The only hints in the
+  library are on tables bounded by construction: the per-partition offsets
+  of :mod:`panelcraft.operators.ordering` and the size-checked universe
+  lists of :func:`panelcraft.operators.aggregates.missing_items`.)
 * "Latest per key" and "top per group" are written as a partial aggregate
   joined back, not as a window over the key, so a member holding a large
   share of the rows is combined map-side instead of landing in one task.
