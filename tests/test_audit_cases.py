@@ -8,6 +8,8 @@ from tests.builders import frame
 
 CFG = AuditConfig(expected_panel="main")
 
+# Made up for the test: extract rows with a split majority, a NULL destination
+# and a campaign without variables.
 EXTRACT = [
     ("age", "age", "main", "c1"),
     ("age", "age", "main", "c2"),
@@ -73,6 +75,7 @@ def test_missing_pairs_and_present_pairs_make_the_grid(spark):
 
 
 def test_one_corrupted_mapping_adds_one_minority_row(spark):
+    # Made up for the test: four agreeing mappings, then one deliberately corrupted.
     clean = [("age", "age", "main", f"c{i}") for i in range(1, 5)]
     corrupted = clean[:3] + [("age", "kids", "main", "c4")]
     assert audit.minority_mappings(_extract(spark, clean)).count() == 0

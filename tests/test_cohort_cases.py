@@ -12,6 +12,8 @@ from tests.builders import frame, ts, write_tables
 
 SURVEY = RECRUITMENT_SURVEYS[5]
 
+# Members, codes, events and devices below are made up for the tests.
+
 
 def test_latest_per_key_keeps_ties_and_skips_null_times(spark):
     df = frame(spark, "pdev_id long, pdev_p_id long, pdev_creation_timestamp timestamp_ntz", [
