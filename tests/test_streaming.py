@@ -61,3 +61,31 @@ def test_change_log_replay_overwrites_and_newest_batch_wins(spark, scratch):
     publish(spark.createDataFrame([("a", 2)], schema), 1)
     got = {r.k: r.n for r in read_latest(spark, table, schema, "k").collect()}
     assert got == {"a": 2, "b": 5}
+
+
+def test_compaction_bounds_reads_and_keeps_the_newest_rows(spark, scratch):
+    import glob
+    import shutil
+
+    from pyspark.sql import types as T
+
+    from panelcraft.streaming.changes import compact_changes, publish_changes, read_latest, snapshots_path
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = os.path.join(scratch, "compacted")
+    publish = publish_changes(table)
+    publish(spark.createDataFrame([("a", 1), ("b", 5)], schema), 0)
+    publish(spark.createDataFrame([("a", 2)], schema), 1)
+    assert compact_changes(spark, table, schema, "k") == 1
+    assert compact_changes(spark, table, schema, "k") == 1
+    publish(spark.createDataFrame([("b", 6), ("c", 1)], schema), 2)
+    # Batches the snapshot covers are no longer needed by readers.
+    for folder in glob.glob(os.path.join(table, "batch=[01]")):
+        shutil.rmtree(folder)
+    assert {r.k: r.n for r in read_latest(spark, table, schema, "k").collect()} == {"a": 2, "b": 6, "c": 1}
+    assert compact_changes(spark, table, schema, "k") == 2
+    # A snapshot whose write never committed is ignored.
+    half = os.path.join(snapshots_path(table), "upto=9")
+    spark.createDataFrame([("a", 99)], schema).write.parquet(half)
+    os.remove(os.path.join(half, "_SUCCESS"))
+    assert {r.k: r.n for r in read_latest(spark, table, schema, "k").collect()} == {"a": 2, "b": 6, "c": 1}
