@@ -288,6 +288,11 @@ def usage_class(spark: SparkSession, root: str) -> DataFrame:
     return cohort.usage_class(_t(spark, root), COHORT)
 
 
+def meter_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Active meter days and the longest inactive run of each cohort code since the invitation."""
+    return cohort.meter_gaps(_t(spark, root), COHORT)
+
+
 def cohort_report(spark: SparkSession, root: str, cfg: CohortConfig = COHORT) -> DataFrame:
     """Build the cohort report and publish it as a snapshot table.
 

@@ -14,7 +14,7 @@ shuffled once and its partitioning reused by the later joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.config import INVITATION, PARTICIPATION, STATUS_FROZEN, CohortConfig
@@ -26,7 +26,7 @@ from panelcraft.config import (
     SENIORITY_EDGES,
     SENIORITY_LABELS,
 )
-from panelcraft.functions.dates import age_years, as_date, calendar_months
+from panelcraft.functions.dates import age_years, as_date, calendar_months, date_lit, parse_date_key
 from panelcraft.functions.labels import (
     apply_rules,
     band,
@@ -265,6 +265,45 @@ def usage_class(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
     return out.select("p_codigo", "n", cls.cast("int").alias("meter_class"))
 
 
+def meter_gaps(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
+               codes: DataFrame | None = None) -> DataFrame:
+    """Per cohort code: ``active_days``, the days from the invitation date up to
+    ``as_of`` (exclusive) with meter activity of the configured type on the
+    configured device type, and ``longest_gap``, the longest run of days in
+    that window without any. A code counts the activity of every warehouse
+    key its members have; a code without activity has one gap of the whole
+    window.
+
+    Activity is first reduced to distinct (code, day) pairs, so the window
+    that orders each code's days holds at most one row per day of the
+    window, however many rows a heavy meter writes.
+    """
+    codes = _codes(tables, cfg, codes)
+    start, end = cfg.invite_date, cfg.as_of
+    length = (end - start).days
+    keyed = (restrict_to(tables.members, codes, "p_codigo")
+             .where(F.col("panelist_key").isNotNull()).select("panelist_key", "p_codigo"))
+    m = cfg.meter
+    day = parse_date_key("activity_date_key")
+    rows = tables.device_activity.where(
+        (F.col("activity_type") == F.lit(m.activity_type)) & (F.col("device_type") == F.lit(m.device_type))
+        & (F.col("activity_date_key") >= F.lit(int(start.strftime("%Y%m%d"))))
+        & (F.col("activity_date_key") < F.lit(int(end.strftime("%Y%m%d")))))
+    key_days = restrict_to(rows, keyed, "panelist_key").select(
+        "panelist_key", F.datediff(day, date_lit(start)).alias("__day")).where(F.col("__day").isNotNull()).distinct()
+    code_days = key_days.join(keyed, "panelist_key", "inner").select("p_codigo", "__day").distinct()
+    previous = F.lag("__day").over(Window.partitionBy("p_codigo").orderBy("__day"))
+    gaps = code_days.select("p_codigo", "__day", (F.col("__day") - F.coalesce(previous, F.lit(-1)) - 1).alias("__gap"))
+    per_code = gaps.groupBy("p_codigo").agg(
+        F.count(F.lit(1)).alias("active_days"),
+        F.max("__gap").alias("__inner"),
+        (F.lit(length) - 1 - F.max("__day")).alias("__tail"))
+    out = codes.join(per_code, "p_codigo", "left")
+    longest = F.coalesce(F.greatest("__inner", "__tail"), F.lit(length))
+    return out.select("p_codigo", F.coalesce("active_days", F.lit(0)).cast("long").alias("active_days"),
+                      longest.cast("int").alias("longest_gap"))
+
+
 def geo_states_of_cohort(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
                          codes: DataFrame | None = None) -> DataFrame:
     """Geolocation states of cohort codes as (p_codigo, geoloc_state); the date is dropped."""

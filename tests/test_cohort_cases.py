@@ -96,3 +96,52 @@ def test_primary_device_counts_over_all_cohort_members(spark, scratch):
     )
     got = sorted(tuple(r) for r in cohort.primary_device(tables).collect())
     assert got == [("aaaaaaaaaaaa", 7, 2), ("bbbbbbbbbbbb", 9, 2)]
+
+
+def test_meter_gaps_match_a_day_by_day_count(spark, scratch):
+    # Made up for the test: activity on both window edges, an exact repeat, an impossible
+    # date, a NULL key, a tablet row, a code shared with an uninvited member and a code
+    # without a warehouse key.
+    members = [_member(1, "aaaaaaaaaaaa", key=10), _member(2, "bbbbbbbbbbbb", key=20),
+               _member(3, "bbbbbbbbbbbb", key=30), _member(4, "cccccccccccc"),
+               _member(5, "dddddddddddd", key=50), _member(6, None, key=60),
+               _member(7, "eeeeeeeeeeee", key=70)]
+    invited = [1, 2, 4, 5, 6]
+    events = [(100 + p, p, 5, SURVEY, 20, None, ts("2022-03-02 00:01:00")) for p in invited]
+
+    def act(key, date_key, device="smartphone", kind="all"):
+        return (key, key * 10, date_key, 100, kind, device, "installed", "active", 20220101)
+
+    activity = [act(10, 20220302), act(10, 20220302), act(10, 20220305), act(10, 20220531),
+                act(10, 20220601), act(10, 20220230), act(10, None), act(10, 20220401, "tablet"),
+                act(10, 20220402, kind="other"), act(30, 20220410), act(60, 20220320), act(70, 20220320)]
+    tables = write_tables(spark, scratch, members=members, member_events=events, device_activity=activity)
+
+    start, end = dt.date(2022, 3, 2), dt.date(2022, 6, 1)
+    length = (end - start).days
+    keys = {}
+    for m in members:
+        if m[1] is not None and m[9] is not None:
+            keys.setdefault(m[9], m[1])
+    codes = {m[1] for m in members if m[0] in invited and m[1] is not None}
+    days = {c: set() for c in codes}
+    for key, _, date_key, _, kind, device, *_ in activity:
+        if key not in keys or keys[key] not in codes or kind != "all" or device != "smartphone" or date_key is None:
+            continue
+        try:
+            day = dt.date(date_key // 10000, date_key // 100 % 100, date_key % 100)
+        except ValueError:
+            continue
+        if start <= day < end:
+            days[keys[key]].add((day - start).days)
+    want = {}
+    for code, active in days.items():
+        longest, run = 0, 0
+        for d in range(length):
+            run = 0 if d in active else run + 1
+            longest = max(longest, run)
+        want[code] = (len(active), longest)
+
+    got = {r.p_codigo: (r.active_days, r.longest_gap) for r in cohort.meter_gaps(tables).collect()}
+    assert got == want
+    assert want["aaaaaaaaaaaa"] == (3, 86) and want["cccccccccccc"] == (0, length)
