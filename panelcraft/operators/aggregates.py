@@ -141,6 +141,17 @@ def _universe_and_present(df: DataFrame, key: str, item: str, null_item: str,
     return universe, present
 
 
+def _join_groups(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Inner join on ``cols`` where NULL matches NULL, keeping ``left``'s copy of them."""
+    renamed = right.select(*[F.col(c).alias(f"__right_{c}") for c in cols],
+                           *[c for c in right.columns if c not in cols])
+    cond = None
+    for c in cols:
+        part = left[c].eqNullSafe(renamed[f"__right_{c}"])
+        cond = part if cond is None else cond & part
+    return left.join(renamed, cond, "inner").drop(*[f"__right_{c}" for c in cols])
+
+
 def _listed_missing(universe: DataFrame, present: DataFrame, key: str,
                     within: Sequence[str]) -> DataFrame:
     """Missing arrays against a universe whose size was checked to be small.
@@ -151,7 +162,7 @@ def _listed_missing(universe: DataFrame, present: DataFrame, key: str,
     have = present.groupBy(*within, key).agg(F.collect_list("__i").alias("__present"))
     if within:
         lists = universe.groupBy(*within).agg(F.collect_list("__i").alias("__universe"))
-        have = have.join(F.broadcast(lists), list(within), "inner")
+        have = _join_groups(have, F.broadcast(lists), within)
         everything = F.col("__universe")
     else:
         everything = universe.agg(F.collect_list("__i")).scalar()
@@ -170,10 +181,10 @@ def _numbered_missing_pairs(universe: DataFrame, present: DataFrame, key: str,
     """
     order = [F.col(c).asc_nulls_first() for c in within] + [F.col("__i")]
     numbered = number_rows(universe, order, "__pos")
-    have = present.join(numbered, [*within, "__i"], "inner").select(*within, key, "__pos")
+    have = _join_groups(present, numbered, [*within, "__i"]).select(*within, key, "__pos")
     if within:
         bounds = numbered.groupBy(*within).agg(F.min("__pos").alias("__lo"), F.max("__pos").alias("__hi"))
-        have = have.join(bounds, list(within), "inner")
+        have = _join_groups(have, bounds, within)
         lo, hi = F.col("__lo"), F.col("__hi")
     else:
         lo, hi = F.lit(1).cast("long"), F.lit(size).cast("long")
@@ -195,7 +206,8 @@ def missing_items(df: DataFrame, key: str, item: str, null_item: str = "NA",
 
     The universe is every distinct ``item`` (NULL written ``null_item``),
     taken before NULL keys are dropped; with ``within`` columns, universes
-    and keys are per group. No (key, item) grid is built: a universe of at
+    and keys are per group (a NULL group value is a group of its own). No
+    (key, item) grid is built: a universe of at
     most ``max_listed`` items is listed once and subtracted per key with
     ``array_except``; a larger one is numbered and only each key's gaps are
     expanded. Each key's present set is reduced to distinct items first.

@@ -34,13 +34,14 @@ def test_number_rows_of_nothing_is_empty(spark):
 
 
 # Made up for the test: (group, key, item) rows with a NULL item, a NULL key,
-# repeated rows, a key mapping every item and groups of one item.
+# a NULL group, repeated rows, a key mapping every item and groups of one item.
 GRID_ROWS = [
     ("g1", "a", "x"), ("g1", "a", "y"), ("g1", "a", "y"), ("g1", "b", "z"),
     ("g1", "c", "x"), ("g1", "c", "y"), ("g1", "c", "z"), ("g1", "c", None),
     ("g1", None, "w"), ("g1", "d", None),
     ("g2", "a", "q"), ("g2", "e", "q"),
     ("g3", "f", "m"), ("g3", "f", "n"), ("g3", "h", "p"),
+    (None, "a", "x"), (None, "k", "v"), (None, "k", None),
 ]
 
 
@@ -76,8 +77,8 @@ def test_missing_pairs_are_the_long_form(spark, grouped, max_listed):
     df = frame(spark, "g string, k string, i string", GRID_ROWS)
     within = ["g"] if grouped else []
     out = missing_pairs(df, "k", "i", within=within, max_listed=max_listed)
-    got = sorted(((r.g if grouped else None), r.k, r.i) for r in out.collect())
-    want = sorted((gk, k, i) for (gk, k), items in _brute(GRID_ROWS, grouped).items() for i in items)
+    got = sorted((((r.g if grouped else None), r.k, r.i) for r in out.collect()), key=repr)
+    want = sorted(((gk, k, i) for (gk, k), items in _brute(GRID_ROWS, grouped).items() for i in items), key=repr)
     assert got == want
 
 
