@@ -131,6 +131,8 @@ def baseline_count(df: DataFrame, key: str, scope: Column,
 # Universes of at most this many items are listed in full and attached to
 # every key; larger ones are numbered and only the gaps are expanded.
 MAX_LISTED_ITEMS = 10_000
+# Gaps of a numbered universe are expanded in chunks of at most this many items.
+GAP_CHUNK = 100_000
 
 
 def _universe_and_present(df: DataFrame, key: str, item: str, null_item: str,
@@ -194,7 +196,14 @@ def _numbered_missing_pairs(universe: DataFrame, present: DataFrame, key: str,
     after = have.groupBy(*within, key).agg((F.max("__pos") + 1).alias("__from"),
                                            F.max(hi).alias("__to"))
     gaps = before.unionByName(after).where(F.col("__from") <= F.col("__to"))
-    spots = gaps.select(*within, key, F.explode(F.sequence("__from", "__to")).alias("__pos"))
+    # A key missing most of a large universe has one huge gap. Cut gaps into
+    # chunks and spread the chunks over partitions before expanding them, so
+    # no single task expands a whole gap.
+    step = F.lit(GAP_CHUNK).cast("long")
+    chunks = (gaps.select(*within, key, "__to", F.explode(F.sequence("__from", "__to", step)).alias("__start"))
+              .repartition(*within, key, "__start"))
+    last = F.least(F.col("__start") + step - F.lit(1), F.col("__to"))
+    spots = chunks.select(*within, key, F.explode(F.sequence("__start", last)).alias("__pos"))
     named = spots.join(numbered.select("__pos", "__i"), "__pos", "inner")
     return named.select(*within, key, "__i")
 

@@ -90,3 +90,17 @@ def test_numbered_path_on_a_larger_grid(spark):
     got = {r.k: list(r.missing) for r in missing_items(df, "k", "i", max_listed=0).collect()}
     want = {k: v for (_, k), v in _brute(rows, False).items()}
     assert got == want
+
+
+def test_large_gaps_are_expanded_in_chunks(spark, monkeypatch):
+    from panelcraft.operators import aggregates
+
+    monkeypatch.setattr(aggregates, "GAP_CHUNK", 3)
+    # Of 50 items, one key maps all, one only the first and last, one every other.
+    rows = [("g", "full", f"i{i:02d}") for i in range(50)]
+    rows += [("g", "lone", "i00"), ("g", "lone", "i49")]
+    rows += [("g", "half", f"i{i:02d}") for i in range(0, 50, 2)]
+    df = frame(spark, "g string, k string, i string", rows)
+    got = {r.k: list(r.missing) for r in missing_items(df, "k", "i", max_listed=0).collect()}
+    assert got == {k: v for (_, k), v in _brute(rows, False).items()}
+    assert len(got["lone"]) == 48
