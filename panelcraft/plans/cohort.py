@@ -121,6 +121,22 @@ def activation_presence(tables: PanelTables, cfg: CohortConfig = CohortConfig())
     return out.select("p_codigo", F.coalesce("activated", F.lit(0)).cast("int").alias("activated"))
 
 
+def recruitment_events(tables: PanelTables,
+                       cfg: CohortConfig = CohortConfig()) -> tuple[DataFrame, DataFrame]:
+    """(:func:`invitations`, :func:`activations`) from one scan of the event and
+    member tables, saved once to the shared folder."""
+    e = tables.member_events
+    chosen = e.where(F.col("enc_nombre").isin(list(cfg.surveys)) & (
+        (F.col("evt_tipo") == F.lit(INVITATION))
+        | ((F.col("evt_tipo") == F.lit(PARTICIPATION))
+           & F.col("evt_subtipo_participacion").isin(list(cfg.activation_subtypes)))))
+    events = materialize(chosen.join(tables.members, chosen["evt_p_id"] == tables.members["p_id"], "inner"))
+    inv = events.where(F.col("evt_tipo") == F.lit(INVITATION))
+    acts = (events.where(F.col("evt_tipo") == F.lit(PARTICIPATION))
+            .select("evt_id", "p_codigo", "p_estado", "evt_subtipo_participacion"))
+    return inv, acts
+
+
 def member_activation_flags(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
     """Every member with ``activated`` 1 if their code has an activation, else 0."""
     codes = activations(tables, cfg).select(F.col("p_codigo").alias("__code")).distinct()
@@ -406,14 +422,15 @@ def report_rows(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> Data
     """The report before projection: extract rows joined on member code to every
     side table, with all derived columns.
 
-    The invitations and the cohort's member codes are each built once and
-    saved to the shared folder, so the member and event tables are scanned
-    once for all the side tables that are cut to the cohort.
+    The recruitment events (invitations and activations, one scan of the
+    event and member tables) and the cohort's member codes are each built
+    once and saved to the shared folder, and every side table is cut to the
+    cohort from those copies.
     """
-    inv = materialize(invitations(tables, cfg))
+    inv, acts = recruitment_events(tables, cfg)
     codes = materialize(inv.where(F.col("p_codigo").isNotNull()).select("p_codigo").distinct())
     base = extract_rows(tables, cfg, inv)
-    acts = restrict_to(activations(tables, cfg), codes, "p_codigo")
+    acts = restrict_to(acts, codes, "p_codigo")
     act_marks = acts.select("p_codigo", F.lit(1).alias("activated"))
 
     out = _left_on_code(base, act_marks)
