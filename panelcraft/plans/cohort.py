@@ -148,9 +148,9 @@ def member_activation_flags(tables: PanelTables, cfg: CohortConfig = CohortConfi
 def segment_summary(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
     """Per recruitment survey: invitation rows, invited members and invited
     members whose code has an activation in any recruitment survey."""
-    inv = invitations(tables, cfg)
+    inv, acts = recruitment_events(tables, cfg)
     per_member = inv.groupBy("enc_nombre", "p_id", "p_codigo").agg(F.count(F.lit(1)).alias("__rows"))
-    act_codes = (activations(tables, cfg).select(F.col("p_codigo").alias("__code")).distinct()
+    act_codes = (acts.select(F.col("p_codigo").alias("__code")).distinct()
                  .withColumn("__act", F.lit(1)))
     flagged = per_member.join(act_codes, per_member["p_codigo"] == act_codes["__code"], "left")
     return flagged.groupBy("enc_nombre").agg(
