@@ -100,6 +100,17 @@ def _codes(tables: PanelTables, cfg: CohortConfig, codes: DataFrame | None) -> D
     return cohort_codes(tables, cfg) if codes is None else codes
 
 
+# Member columns the report's member-keyed side tables read.
+CODED_MEMBER_COLUMNS = ("p_codigo", "panelist_key", "meter_status", "p_ub_id", "p_pais")
+
+
+def _coded_members(tables: PanelTables, codes: DataFrame, coded: DataFrame | None) -> DataFrame:
+    """Members whose code is a cohort code (``coded`` when already built)."""
+    if coded is not None:
+        return coded
+    return restrict_to(tables.members, codes, "p_codigo")
+
+
 def activations(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
     """Participations in the recruitment surveys with an activation outcome,
     with the member's code and status.
@@ -248,14 +259,14 @@ def primary_device_per_key(rows: DataFrame) -> DataFrame:
 
 
 def primary_device(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
-                   codes: DataFrame | None = None) -> DataFrame:
+                   codes: DataFrame | None = None, coded: DataFrame | None = None) -> DataFrame:
     """Each cohort code's most active smartphone and its row count ``n``.
 
     ``n`` counts the filtered rows of the device over all cohort members;
     the device with the largest ``n`` wins, the lowest key on a tie.
     """
     codes = _codes(tables, cfg, codes)
-    keyed = (restrict_to(tables.members, codes, "p_codigo")
+    keyed = (_coded_members(tables, codes, coded)
              .where(F.col("panelist_key").isNotNull()).select("panelist_key", "p_codigo"))
     pairs = (meter_rows(tables, cfg)
              .groupBy("panelist_key", "device_key").agg(F.count(F.lit(1)).alias("__rows")))
@@ -328,16 +339,16 @@ def geo_states_of_cohort(tables: PanelTables, cfg: CohortConfig = CohortConfig()
 
 
 def meter_status_of_cohort(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
-                           codes: DataFrame | None = None) -> DataFrame:
+                           codes: DataFrame | None = None, coded: DataFrame | None = None) -> DataFrame:
     """Meter app status of members whose code is a cohort code and who have a warehouse key."""
-    m = restrict_to(tables.members, _codes(tables, cfg, codes), "p_codigo")
+    m = _coded_members(tables, _codes(tables, cfg, codes), coded)
     return m.where(F.col("panelist_key").isNotNull()).select("p_codigo", "meter_status")
 
 
 def regions_of_cohort(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
-                      codes: DataFrame | None = None) -> DataFrame:
+                      codes: DataFrame | None = None, coded: DataFrame | None = None) -> DataFrame:
     """Region name of members whose code is a cohort code, as (p_codigo, region)."""
-    m = restrict_to(tables.members, _codes(tables, cfg, codes), "p_codigo")
+    m = _coded_members(tables, _codes(tables, cfg, codes), coded)
     return resolve_region(m, tables.locations, cfg.region_countries).select("p_codigo", "region")
 
 
@@ -435,12 +446,13 @@ def report_rows(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> Data
 
     out = _left_on_code(base, act_marks)
     out = out.withColumn("activated", F.coalesce("activated", F.lit(0)).cast("int"))
+    coded = materialize(restrict_to(tables.members, codes, "p_codigo").select(*CODED_MEMBER_COLUMNS))
     out = _left_on_code(out, geo_states_of_cohort(tables, cfg, codes))
-    out = _left_on_code(out, primary_device(tables, cfg, codes))
-    out = _left_on_code(out, meter_status_of_cohort(tables, cfg, codes)
+    out = _left_on_code(out, primary_device(tables, cfg, codes, coded))
+    out = _left_on_code(out, meter_status_of_cohort(tables, cfg, codes, coded)
                         .withColumnRenamed("meter_status", "__meter"))
     out = out.withColumn("meter_status", F.col("__meter")).drop("__meter")
-    out = _left_on_code(out, regions_of_cohort(tables, cfg, codes))
+    out = _left_on_code(out, regions_of_cohort(tables, cfg, codes, coded))
     out = _left_on_code(out, open_click_flags(tables, cfg, codes))
     out = _left_on_code(out, cohort_activity_matrix(tables, cfg, codes))
 
