@@ -21,7 +21,7 @@ JOBS = ("cohort_extract", "primary_device", "activity_matrix_job", "mail_engagem
         "mapping_extract", "missing_campaigns", "missing_pairs", "minority_mappings",
         "panel_corrections", "count_deviation", "sort_rows", "group_first", "group_mode",
         "group_string_agg", "top_per_group", "latest_per_key", "audit_all_countries",
-        "cohort_segment_summary", "daily_active_members_approx")
+        "cohort_segment_summary", "daily_active_members_approx", "meter_gaps", "cohort_report")
 
 
 @pytest.fixture(scope="module")
