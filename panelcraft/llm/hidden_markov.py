@@ -155,7 +155,7 @@ def _improve(model: HiddenMarkov, records: DataFrame, shares: np.ndarray, unseen
     total = np.zeros((1 + k + CLASSES, k))
     total[table["row"].to_numpy()] = np.stack([table[f"s{j}"].to_numpy() for j in range(k)], axis=1)
     start, move, emit = total[0] + 1, total[1:1 + k] + 1, total[1 + k:] + SMOOTHING * shares[:, None]
-    return _model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0), shares, unseen)
+    return _model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / np.maximum(emit.sum(axis=0), 1e-300), shares, unseen)
 
 
 def _model(start: np.ndarray, move: np.ndarray, emit: np.ndarray, shares: np.ndarray, unseen: float) -> HiddenMarkov:

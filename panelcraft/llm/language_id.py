@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.llm.columns import spare_name
 from panelcraft.llm.units import runs
 from panelcraft.sources.tables import table_path
 
@@ -132,10 +133,11 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    found = docs.withColumn("_found", predicted(F.col(text)))
+    both = spare_name(docs, "found")
+    found = docs.withColumn(both, predicted(F.col(text)))
     return found.withColumns({
-        "lang_pred": F.when(lettered, F.col("_found.lang")).otherwise(F.lit(UNKNOWN)),
-        "score": F.when(lettered, F.col("_found.score")).otherwise(F.lit(0.0))}).drop("_found")
+        "lang_pred": F.when(lettered, F.col(f"{both}.lang")).otherwise(F.lit(UNKNOWN)),
+        "score": F.when(lettered, F.col(f"{both}.score")).otherwise(F.lit(0.0))}).drop(both)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:

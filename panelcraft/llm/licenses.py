@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.llm.columns import spare_name
 from panelcraft.sources.tables import table_path
 
 # Known sentences in normalized form: lower case, single spaces, no quotes, no closing mark.
@@ -84,8 +85,8 @@ RULES = [
 ]
 
 # A sentence ends at a closing mark before white space, at an empty line, and
-# before a line that begins with a capital, a bullet or a number.
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n\s*|\n\s*(?=[\p{Lu}*\-0-9])"
+# before a line that begins with a capital or a number, after any comment marks.
+SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n\s*|\n[\s*#/;\-]*(?=[\p{Lu}0-9])"
 
 
 def sentence_ids(text: Column) -> Column:
@@ -126,8 +127,9 @@ def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
     # Most texts hold no known sentence, and the rules run for the others only.
     none = F.struct(F.array().cast("array<string>").alias("licenses"), F.array().cast("array<string>").alias("unmatched"))
     stated = F.when(F.size("sentence_ids") > 0, stated_licenses(F.col("sentence_ids"))).otherwise(none)
-    return (found.withColumn("_stated", stated)
-            .withColumns({c: F.col(f"_stated.{c}") for c in ("licenses", "unmatched")}).drop("_stated"))
+    both = spare_name(found, "stated")
+    return (found.withColumn(both, stated)
+            .withColumns({c: F.col(f"{both}.{c}") for c in ("licenses", "unmatched")}).drop(both))
 
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.llm.columns import spare_name
 from panelcraft.session import materialize
 from panelcraft.sources.tables import table_path
 
@@ -132,8 +133,9 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TAR
 
 def take_mix(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     """The rows of ``docs`` as often as ``mixed`` says, with the columns of ``docs``."""
-    copies = mixed.where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    times = spare_name(docs, "times")
+    copies = mixed.where("copies > 0").select("doc_id", F.array_repeat(F.lit(1), F.col("copies")).alias(times))
+    return docs.join(copies, "doc_id").withColumn(times, F.explode(times)).select(*docs.columns)
 
 
 def quality_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:

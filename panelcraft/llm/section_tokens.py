@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.llm.columns import spare_name
 from panelcraft.llm.files import token_sizes, tokenizer_file, whole_text_encoder
 from panelcraft.llm.token_store import TOKENIZER
 from panelcraft.llm.units import runs
@@ -76,8 +77,9 @@ def count_by_section(docs: DataFrame, sections: Column, rule: str = "first", tok
                                       pa.array(np.concatenate(shares) if shares else [], pa.float64()))],
             names=["n_tokens", "section_tokens"])
 
-    found = docs.withColumn("_counted", counted(F.col(text), sections))
-    return found.withColumns({c: F.col(f"_counted.{c}") for c in ("n_tokens", "section_tokens")}).drop("_counted")
+    both = spare_name(docs, "counted")
+    found = docs.withColumn(both, counted(F.col(text), sections))
+    return found.withColumns({c: F.col(f"{both}.{c}") for c in ("n_tokens", "section_tokens")}).drop(both)
 
 
 def line_spans(text: Column) -> Column:

@@ -80,18 +80,41 @@ class UnitEncoder:
         self.ids, self.used = np.empty(1 << 16, np.uint32), 0
         self.starts, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def _learn(self) -> None:
-        new, self.slots.new = self.slots.new, []
-        if not new:
-            return
-        ids, counts = self.encode([plain(u) for u in new])
+    def _add(self, slots: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
         while self.used + len(ids) > len(self.ids):
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
         self.ids[self.used:self.used + len(ids)] = ids
-        self.starts = np.concatenate([self.starts, self.used + np.cumsum(counts) - counts])
-        self.counts = np.concatenate([self.counts, counts])
+        self.starts[slots] = self.used + np.cumsum(counts) - counts
+        self.counts[slots] = counts
         self.used += len(ids)
+
+    def _take(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = self.counts[slots]
+        ends = np.cumsum(counts)
+        at = np.repeat(self.starts[slots] - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+        return self.ids[at], counts
+
+    def _learn(self) -> None:
+        """Encodes the units seen for the first time. A closing comma or stop
+        after a letter is a token of its own, so those units are made of the
+        unit without it and the mark."""
+        new = self.slots.new
+        if not new:
+            return
+        first = len(self.slots) - len(new)
+        closed = [(first + i, self.slots[u[:-1]], self.slots[" " + u[-1]])
+                  for i, u in enumerate(new[:]) if u[-1] in ",." and u[-2:-1].isalpha()]
+        more = len(self.slots) - len(self.starts)
+        self.starts, self.counts = (np.concatenate([x, np.zeros(more, np.int64)]) for x in (self.starts, self.counts))
+        made = np.array(closed, np.int64).reshape(-1, 3)
+        # A unit without its mark can itself be new, and it never ends in one after a letter.
+        rest = np.setdiff1d(np.arange(first, len(self.slots)), made[:, 0])
+        self._add(rest, *self.encode([plain(new[i]) for i in rest - first]))
+        if closed:
+            ids, counts = self._take(made[:, 1:].ravel())
+            self._add(made[:, 0], ids, counts.reshape(-1, 2).sum(axis=1))
         self.chars += sum(map(len, new))
+        new.clear()
 
     def __call__(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after another, and each text's count.
@@ -106,7 +129,5 @@ class UnitEncoder:
             ends[i + 1] = len(units)
         slots = np.fromiter(map(self.slots.__getitem__, units), np.int64, len(units))
         self._learn()
-        counts = self.counts[slots]
-        total = np.concatenate([[0], np.cumsum(counts)])
-        at = np.repeat(self.starts[slots] - total[:-1], counts) + np.arange(total[-1])
-        return self.ids[at], np.diff(total[ends])
+        ids, counts = self._take(slots)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[ends])
