@@ -355,8 +355,8 @@ def top_per_group(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_activity_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Load the meter fact into a clean partitioned table with a quarantine."""
-    base = work_dir(spark, "ingest")
+    """Load the meter fact into a new clean partitioned table with a quarantine."""
+    base = work_dir(spark, "ingest", fresh=True)
     return meter.ingest_device_activity(_t(spark, root).device_activity,
                                         f"{base}/device_activity", f"{base}/device_activity_quarantine")
 

@@ -128,9 +128,6 @@ def baseline_count(df: DataFrame, key: str, scope: Column,
     )
 
 
-# Universes of at most this many items are listed in full and attached to
-# every key; larger ones are numbered and only the gaps are expanded.
-MAX_LISTED_ITEMS = 10_000
 # Gaps of a numbered universe are expanded in chunks of at most this many items.
 GAP_CHUNK = 100_000
 
@@ -154,32 +151,15 @@ def _join_groups(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Data
     return left.join(renamed, cond, "inner").drop(*[f"__right_{c}" for c in cols])
 
 
-def _listed_missing(universe: DataFrame, present: DataFrame, key: str,
-                    within: Sequence[str]) -> DataFrame:
-    """Missing arrays against a universe whose size was checked to be small.
-
-    The listed universe reaches each key as a scalar subquery (no groups) or
-    a broadcast per-group list, both bounded by the checked size.
-    """
-    have = present.groupBy(*within, key).agg(F.collect_list("__i").alias("__present"))
-    if within:
-        lists = universe.groupBy(*within).agg(F.collect_list("__i").alias("__universe"))
-        have = _join_groups(have, F.broadcast(lists), within)
-        everything = F.col("__universe")
-    else:
-        everything = universe.agg(F.collect_list("__i")).scalar()
-    missing = F.sort_array(F.array_except(everything, F.col("__present")))
-    return have.select(*within, key, missing.alias("missing")).where(F.size("missing") > 0)
-
-
 def _numbered_missing_pairs(universe: DataFrame, present: DataFrame, key: str,
-                            within: Sequence[str], size: int) -> DataFrame:
-    """Missing (key, item) pairs of a large universe, in time linear in input and output.
+                            within: Sequence[str]) -> DataFrame:
+    """Missing (key, item) pairs, in time linear in input and output.
 
     Items are numbered in (group, item) order, so each group's items hold one
     run of positions. A key's missing items are the gaps between the
     positions of its present items (and before the first and after the
-    last), so only the gaps are expanded and no (key, item) grid is built.
+    last), so only the gaps are expanded and no (key, item) grid is built. One
+    key's distinct present items meet in one task.
     """
     order = [F.col(c).asc_nulls_first() for c in within] + [F.col("__i")]
     numbered = number_rows(universe, order, "__pos")
@@ -189,7 +169,7 @@ def _numbered_missing_pairs(universe: DataFrame, present: DataFrame, key: str,
         have = _join_groups(have, bounds, within)
         lo, hi = F.col("__lo"), F.col("__hi")
     else:
-        lo, hi = F.lit(1).cast("long"), F.lit(size).cast("long")
+        lo, hi = F.lit(1).cast("long"), numbered.agg(F.max("__pos")).scalar()
     previous = F.lag("__pos").over(Window.partitionBy(*within, key).orderBy("__pos"))
     before = have.select(*within, key, F.coalesce(previous + 1, lo).alias("__from"),
                          (F.col("__pos") - 1).alias("__to"))
@@ -209,35 +189,26 @@ def _numbered_missing_pairs(universe: DataFrame, present: DataFrame, key: str,
 
 
 def missing_items(df: DataFrame, key: str, item: str, null_item: str = "NA",
-                  within: Sequence[str] = (), max_listed: int = MAX_LISTED_ITEMS) -> DataFrame:
+                  within: Sequence[str] = ()) -> DataFrame:
     """For each non-NULL ``key`` missing at least one item: ``missing``, the
     sorted array of universe items it has no row with.
 
     The universe is every distinct ``item`` (NULL written ``null_item``),
     taken before NULL keys are dropped; with ``within`` columns, universes
     and keys are per group (a NULL group value is a group of its own). No
-    (key, item) grid is built: a universe of at
-    most ``max_listed`` items is listed once and subtracted per key with
-    ``array_except``; a larger one is numbered and only each key's gaps are
-    expanded. Each key's present set is reduced to distinct items first.
+    (key, item) grid is built: the universe is numbered and only each key's
+    gaps are expanded.
     """
     within = list(within)
     universe, present = _universe_and_present(df, key, item, null_item, within)
-    size = universe.count()
-    if size <= max_listed:
-        return _listed_missing(universe, present, key, within)
-    pairs = _numbered_missing_pairs(universe, present, key, within, size)
+    pairs = _numbered_missing_pairs(universe, present, key, within)
     return pairs.groupBy(*within, key).agg(F.sort_array(F.collect_list("__i")).alias("missing"))
 
 
 def missing_pairs(df: DataFrame, key: str, item: str, null_item: str = "NA",
-                  within: Sequence[str] = (), max_listed: int = MAX_LISTED_ITEMS) -> DataFrame:
+                  within: Sequence[str] = ()) -> DataFrame:
     """Long form of :func:`missing_items`: one row per (key, missing item)."""
     within = list(within)
     universe, present = _universe_and_present(df, key, item, null_item, within)
-    size = universe.count()
-    if size <= max_listed:
-        listed = _listed_missing(universe, present, key, within)
-        return listed.select(*within, key, F.explode("missing").alias(item))
-    pairs = _numbered_missing_pairs(universe, present, key, within, size)
+    pairs = _numbered_missing_pairs(universe, present, key, within)
     return pairs.withColumnRenamed("__i", item)

@@ -14,7 +14,7 @@ shuffled once and its partitioning reused by the later joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcraft.config import INVITATION, PARTICIPATION, STATUS_FROZEN, CohortConfig
@@ -246,6 +246,12 @@ def device_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("device_key").agg(F.count(F.lit(1)).alias("n"))
 
 
+def _device_total() -> Column:
+    """A device's rows over all its members, from rows combined per member and
+    device. Few members share a device, so the window's groups stay small."""
+    return F.sum("__rows").over(Window.partitionBy("device_key")).cast("long")
+
+
 def primary_device_per_key(rows: DataFrame) -> DataFrame:
     """Per panelist_key, its device with the most rows overall (lowest key on a tie).
 
@@ -253,8 +259,7 @@ def primary_device_per_key(rows: DataFrame) -> DataFrame:
     is reduced map-side before any shuffle.
     """
     pairs = rows.groupBy("panelist_key", "device_key").agg(F.count(F.lit(1)).alias("__rows"))
-    n = pairs.groupBy("device_key").agg(F.sum("__rows").cast("long").alias("n"))
-    scored = pairs.select("panelist_key", "device_key").join(n, "device_key", "inner")
+    scored = pairs.select("panelist_key", "device_key", _device_total().alias("n"))
     return top_per_group(scored, "panelist_key", "device_key", "n")
 
 
@@ -271,10 +276,8 @@ def primary_device(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
     pairs = (meter_rows(tables, cfg)
              .groupBy("panelist_key", "device_key").agg(F.count(F.lit(1)).alias("__rows")))
     pairs = restrict_to(pairs, keyed, "panelist_key")
-    n = pairs.groupBy("device_key").agg(F.sum("__rows").cast("long").alias("n"))
-    code_devices = (pairs.join(keyed, "panelist_key", "inner")
-                    .select("p_codigo", "device_key").distinct())
-    scored = code_devices.join(n, "device_key", "inner")
+    scored = (pairs.withColumn("n", _device_total()).join(keyed, "panelist_key", "inner")
+              .select("p_codigo", "device_key", "n").distinct())
     return top_per_group(scored, "p_codigo", "device_key", "n")
 
 

@@ -55,7 +55,8 @@ def valid_activity_rows(device_activity: DataFrame, first: int = FIRST_DATE_KEY,
     """
     reason = date_key_reason("activity_date_key", first, last)
     tagged = device_activity.withColumn("reason", reason)
-    valid = tagged.where(F.col("reason").isNull()).drop("reason")
+    # The plain range says nothing new, but it reaches the scan.
+    valid = tagged.where(F.col("activity_date_key").between(first, last) & F.col("reason").isNull()).drop("reason")
     quarantined = tagged.where(F.col("reason").isNotNull())
     return valid, quarantined
 
@@ -70,16 +71,14 @@ def ingest_device_activity(device_activity: DataFrame, output: str, quarantine:
     rebalanced on the date key: adaptive execution packs each date into
     files of the advisory partition size and splits a hot date over several
     tasks, instead of every distinct task writing a small file into every
-    date folder. Partitions are overwritten dynamically, so a rerun after a
-    stop replaces what it writes and never duplicates rows. Returns the
-    loaded table read back.
+    date folder. ``output`` and ``quarantine`` must be new folders, so the
+    table holds the rows of this input alone. Returns it read back.
     """
     spark = device_activity.sparkSession
     valid, quarantined = valid_activity_rows(device_activity, first, last)
-    (valid.distinct().hint("rebalance", "activity_date_key").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    (valid.distinct().hint("rebalance", "activity_date_key").write
      .partitionBy("activity_date_key").parquet(output))
-    quarantined.write.mode("overwrite").parquet(quarantine)
+    quarantined.write.parquet(quarantine)
     loaded = spark.read.schema(DEVICE_ACTIVITY).parquet(output)
     return loaded.select(*DEVICE_ACTIVITY.fieldNames())
 

@@ -7,11 +7,14 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelcraft.sources.csv import SEMICOLON_NA, read_csv, write_csv
+from panelcraft.plans.meter import ingest_device_activity
+from panelcraft.sources.csv import COMMA, SEMICOLON_NA, read_csv, write_csv
 from panelcraft.sources.jdbc import read_jdbc, write_jdbc
+from panelcraft.sources.schemas import DEVICE_ACTIVITY
 from panelcraft.sources.sinks import export_dated, write_snapshot
-from tests.builders import frame
+from tests.builders import frame, ts
 
 DDL = "k string, v string"
 # Values made up for the test: separators, quotes, blanks, line breaks, accents.
@@ -24,7 +27,7 @@ def _rows(df):
 
 
 def test_comma_csv_round_trip_keeps_quotes_spaces_and_breaks(spark, scratch):
-    df = frame(spark, DDL, [r for r in AWKWARD if r[1] not in ("",)])
+    df = frame(spark, DDL, AWKWARD)
     path = os.path.join(scratch, "comma")
     write_csv(df, path)
     assert _rows(read_csv(spark, path, DDL)) == _rows(df)
@@ -90,3 +93,25 @@ def test_jdbc_partitioned_read_returns_each_row_once(spark, parts):
     assert back.rdd.getNumPartitions() == parts
     assert back.schema.simpleString() == df.schema.simpleString()
     assert _rows(back) == _rows(df)
+
+
+def test_csv_keeps_microseconds_and_refuses_the_null_marker(spark, scratch):
+    ddl = "k string, t timestamp_ntz"
+    df = frame(spark, ddl, [("a", ts("2022-03-02 00:03:15.000123")), ("b", ts("2022-03-02")), ("c", None)])
+    for dialect, name in ((COMMA, "comma"), (SEMICOLON_NA, "semicolon")):
+        write_csv(df, os.path.join(scratch, name), dialect)
+        assert sorted(read_csv(spark, os.path.join(scratch, name), ddl, dialect).collect()) == sorted(df.collect())
+    with pytest.raises(Exception, match="equals the marker"):
+        write_csv(frame(spark, DDL, [("a", "NA")]), os.path.join(scratch, "clash"), SEMICOLON_NA)
+
+
+def test_ingest_returns_its_own_input_only(spark, scratch):
+    def load(keys, name):
+        rows = frame(spark, "k int", [(k,) for k in keys])
+        fact = rows.select(*[(F.col("k") if f.name == "activity_date_key" else F.lit(None)).cast(f.dataType).alias(f.name)
+                             for f in DEVICE_ACTIVITY])
+        loaded = ingest_device_activity(fact, f"{scratch}/{name}", f"{scratch}/{name}_bad")
+        return sorted(r.activity_date_key for r in loaded.collect()), spark.read.parquet(f"{scratch}/{name}_bad").count()
+
+    assert load([20220301, 20220302, 20220302, 20220231, 0], "one") == ([20220301, 20220302], 2)
+    assert load([20220302], "two") == ([20220302], 0)

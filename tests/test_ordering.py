@@ -62,21 +62,19 @@ def _brute(rows, grouped):
 
 
 @pytest.mark.parametrize("grouped", [False, True])
-@pytest.mark.parametrize("max_listed", [0, 1000])
-def test_missing_items_match_brute_force(spark, grouped, max_listed):
+def test_missing_items_match_brute_force(spark, grouped):
     df = frame(spark, "g string, k string, i string", GRID_ROWS).repartition(3)
     within = ["g"] if grouped else []
     got = {((r.g if grouped else None), r.k): list(r.missing)
-           for r in missing_items(df, "k", "i", within=within, max_listed=max_listed).collect()}
+           for r in missing_items(df, "k", "i", within=within).collect()}
     assert got == _brute(GRID_ROWS, grouped)
 
 
 @pytest.mark.parametrize("grouped", [False, True])
-@pytest.mark.parametrize("max_listed", [0, 1000])
-def test_missing_pairs_are_the_long_form(spark, grouped, max_listed):
+def test_missing_pairs_are_the_long_form(spark, grouped):
     df = frame(spark, "g string, k string, i string", GRID_ROWS)
     within = ["g"] if grouped else []
-    out = missing_pairs(df, "k", "i", within=within, max_listed=max_listed)
+    out = missing_pairs(df, "k", "i", within=within)
     got = sorted((((r.g if grouped else None), r.k, r.i) for r in out.collect()), key=repr)
     want = sorted(((gk, k, i) for (gk, k), items in _brute(GRID_ROWS, grouped).items() for i in items), key=repr)
     assert got == want
@@ -87,7 +85,7 @@ def test_numbered_path_on_a_larger_grid(spark):
     rows = [("g", f"k{k:02d}", f"i{i:02d}") for k, i in itertools.product(range(40), range(60))
             if (k + i) % 3]
     df = frame(spark, "g string, k string, i string", rows).repartition(5)
-    got = {r.k: list(r.missing) for r in missing_items(df, "k", "i", max_listed=0).collect()}
+    got = {r.k: list(r.missing) for r in missing_items(df, "k", "i").collect()}
     want = {k: v for (_, k), v in _brute(rows, False).items()}
     assert got == want
 
@@ -101,6 +99,6 @@ def test_large_gaps_are_expanded_in_chunks(spark, monkeypatch):
     rows += [("g", "lone", "i00"), ("g", "lone", "i49")]
     rows += [("g", "half", f"i{i:02d}") for i in range(0, 50, 2)]
     df = frame(spark, "g string, k string, i string", rows)
-    got = {r.k: list(r.missing) for r in missing_items(df, "k", "i", max_listed=0).collect()}
+    got = {r.k: list(r.missing) for r in missing_items(df, "k", "i").collect()}
     assert got == {k: v for (_, k), v in _brute(rows, False).items()}
     assert len(got["lone"]) == 48
