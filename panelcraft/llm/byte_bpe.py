@@ -51,7 +51,9 @@ class ByteBpe:
         for token, rank in ranks.items():
             self.automaton.add_word(token.decode("latin-1"), (rank, len(token) - 1))
         self.automaton.make_automaton()
-        self.shorter: dict[int, int | None] = {}
+        # The longest other token that each token starts with.
+        self.shorter = {rank: next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
+                        for token, rank in ranks.items()}
         self.fits: dict[tuple[int, int], bool] = {}
         self.unit = UnitEncoder(self.encode_units)
 
@@ -78,14 +80,6 @@ class ByteBpe:
             self.fits[left, right] = known
         return known
 
-    def next_shorter(self, token: int) -> int | None:
-        """The longest other token that ``token`` starts with."""
-        if token not in self.shorter:
-            data = self.tokens[token]
-            self.shorter[token] = next((self.ranks[data[:n]] for n in range(len(data) - 1, 0, -1)
-                                        if data[:n] in self.ranks), None)
-        return self.shorter[token]
-
     def encode_piece(self, data: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
         whole = self.ranks.get(data)
@@ -94,7 +88,7 @@ class ByteBpe:
         longest = [0] * len(data)
         for end, (token, before) in self.automaton.iter(data.decode("latin-1")):
             longest[end - before] = token  # ends ascend, so the longest stays
-        sizes, fits, full = self.sizes, self.fits, len(data)
+        sizes, shorter, fits, full = self.sizes, self.shorter, self.fits, len(data)
         closed: set[int] = set()  # positions that no way leads through
         taken: list[int] = []
         at, last, token = 0, -1, longest[0]
@@ -105,7 +99,7 @@ class ByteBpe:
                     fit = fits.get((last, token))
                     if fit or fit is None and self.compatible(last, token):
                         break
-                token = self.next_shorter(token)
+                token = shorter[token]
             if token is None:
                 closed.add(at)
                 token = taken.pop()
@@ -122,8 +116,11 @@ class ByteBpe:
         counts = np.empty(len(units), np.int64)
         for i, unit in enumerate(units):
             before = len(ids)
-            for piece in self.pieces(unit):
-                ids += self.encode_piece(piece.encode())
+            if unit[1:].isalpha() and unit[0] == " ":  # a word is one match
+                ids += self.encode_piece(unit.encode())
+            else:
+                for piece in self.pieces(unit):
+                    ids += self.encode_piece(piece.encode())
             counts[i] = len(ids) - before
         if len(self.fits) > 2_000_000:
             self.fits.clear()

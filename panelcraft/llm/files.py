@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -31,7 +32,7 @@ def whole_text_encoder(content: bytes) -> UnitEncoder:
     def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
         counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, counts.sum()), counts
+        return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts
 
     return UnitEncoder(encode)
 

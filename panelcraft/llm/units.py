@@ -71,7 +71,7 @@ class UnitEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 most_units: int = 500_000, most_chars: int = 16 << 20) -> None:
+                 most_units: int = 800_000, most_chars: int = 24 << 20) -> None:
         self.encode, self.most_units, self.most_chars = encode, most_units, most_chars
         self._forget()
 
