@@ -39,7 +39,7 @@ from panelcraft.operators.aggregates import (
 )
 from panelcraft.operators.joins import attach_attributes, enrich, resolve_region
 from panelcraft.plans import audit, cohort, meter
-from panelcraft.session import materialize, work_dir
+from panelcraft.session import materialize, staged_copies_removed, work_dir
 from panelcraft.sources.csv import SEMICOLON_NA, read_csv, write_csv
 from panelcraft.sources.schemas import MEMBER_ATTRIBUTES
 from panelcraft.sources.sinks import export_dated, write_snapshot
@@ -300,8 +300,9 @@ def cohort_report(spark: SparkSession, root: str, cfg: CohortConfig = COHORT) ->
     surveys, the install / login cutoff rules, the activity window and the
     lookup ids.
     """
-    report = cohort.cohort_report(_t(spark, root), cfg)
-    return write_snapshot(report, "panel_cohort_report", work_dir(spark, "tables"))
+    with staged_copies_removed(spark):
+        report = cohort.cohort_report(_t(spark, root), cfg)
+        return write_snapshot(report, "panel_cohort_report", work_dir(spark, "tables"))
 
 
 def snapshot_sink(spark: SparkSession, root: str) -> DataFrame:
@@ -471,18 +472,16 @@ def audit_all_countries(spark: SparkSession, root: str) -> DataFrame:
     return audit.missing_campaigns_by_country(ex)
 
 
-def _dated_reports(extract: DataFrame, cfg: AuditConfig = AUDIT) -> dict[str, DataFrame]:
-    return {
-        "variable_missing_campaign_df": audit.missing_campaigns(extract),
-        "output_df1": audit.minority_mappings(extract),
-        "output_df2": audit.panel_corrections(extract, cfg),
-    }
+def _export(reports: dict[str, DataFrame], folder: str, cfg: AuditConfig = AUDIT) -> DataFrame:
+    named = {"variable_missing_campaign_df": "missing_campaigns", "output_df1": "minority_mappings",
+             "output_df2": "panel_corrections"}
+    return export_dated({name: reports[report] for name, report in named.items()}, folder, cfg.run_date)
 
 
 def dated_export(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the three audit reports as dated CSV exports."""
-    extract = _extract(spark, root)
-    return export_dated(_dated_reports(extract), work_dir(spark, "exports/dated_export"), AUDIT.run_date)
+    """Publish the three audit reports as dated CSV files."""
+    reports = audit.audit_reports(materialize(_extract(spark, root)), AUDIT)
+    return _export(reports, work_dir(spark, "exports/dated_export"))
 
 
 def mapping_audit(spark: SparkSession, root: str, cfg: AuditConfig = AUDIT) -> DataFrame:
@@ -490,11 +489,12 @@ def mapping_audit(spark: SparkSession, root: str, cfg: AuditConfig = AUDIT) -> D
 
     ``cfg`` carries the run's parameters: the scope (country, member status,
     campaign title pattern, lookback), ``as_of``, the run date of the exports
-    and the expected panel.
+    and the expected panel. Each report is computed once, for its file and the result.
     """
     extract = materialize(_extract(spark, root, cfg))
-    export_dated(_dated_reports(extract, cfg), work_dir(spark, "exports/mapping_audit"), cfg.run_date)
-    return audit.stack_reports(audit.audit_reports(extract, cfg))
+    reports = {name: materialize(report) for name, report in audit.audit_reports(extract, cfg).items()}
+    _export(reports, work_dir(spark, "exports/mapping_audit"), cfg)
+    return audit.stack_reports(reports)
 
 
 def csv_sink(spark: SparkSession, root: str) -> DataFrame:

@@ -429,7 +429,7 @@ def cohort_activity_matrix(tables: PanelTables, cfg: CohortConfig = CohortConfig
 
 def _left_on_code(df: DataFrame, side: DataFrame) -> DataFrame:
     renamed = side.withColumnRenamed("p_codigo", "__code")
-    return df.join(renamed, df["p_codigo"] == renamed["__code"], "left").drop("__code")
+    return df.join(renamed, df["__spread_code"] == renamed["__code"], "left").drop("__code")
 
 
 def report_rows(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
@@ -447,7 +447,9 @@ def report_rows(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> Data
     acts = restrict_to(acts, codes, "p_codigo")
     act_marks = acts.select("p_codigo", F.lit(1).alias("activated"))
 
-    out = _left_on_code(base, act_marks)
+    # Rows without a code match nothing. Keyed by their event, they spread over all tasks.
+    no_code = F.concat(F.lit("\0"), F.coalesce(F.col("evt_id").cast("string"), F.lit("")))
+    out = _left_on_code(base.withColumn("__spread_code", F.coalesce("p_codigo", no_code)), act_marks)
     out = out.withColumn("activated", F.coalesce("activated", F.lit(0)).cast("int"))
     coded = materialize(restrict_to(tables.members, codes, "p_codigo").select(*CODED_MEMBER_COLUMNS))
     out = _left_on_code(out, geo_states_of_cohort(tables, cfg, codes))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -95,6 +97,24 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
     return f"{path}/{uuid.uuid4().hex}" if fresh else path
 
 
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
+@contextmanager
+def staged_copies_removed(spark: SparkSession) -> Iterator[None]:
+    """Deletes the copies that :func:`materialize` made inside the block once it
+    ends. For jobs that publish their result there and need no copy afterwards."""
+    made: list[str] = []
+    token = _staged.set(made)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for name in made:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet to a fresh folder of the shared work root and
     read back, lineage cut.
@@ -107,5 +127,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, "stage", fresh=True)
+    if (made := _staged.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

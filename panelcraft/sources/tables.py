@@ -1,13 +1,19 @@
-"""Access to the panel's source tables stored as Parquet under one root."""
+"""Access to the panel's source tables: Parquet or CSV under one root, or a database."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcraft.sources.csv import COMMA, CsvDialect, read_csv
+from panelcraft.sources.jdbc import read_jdbc
 from panelcraft.sources.schemas import SCHEMAS
 
+# Opens a table by session, root and name.
+TableReader = Callable[[SparkSession, str, str], DataFrame]
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root`` (``<root>/<name>.parquet``)."""
@@ -23,19 +29,33 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def csv_tables(dialect: CsvDialect = COMMA) -> TableReader:
+    """Reads the tables from ``<root>/<name>.csv``, a file or a folder of files."""
+    return lambda spark, root, name: read_csv(spark, f"{root.rstrip('/')}/{name}.csv", SCHEMAS[name], dialect)
+
+
+def database_tables(partition_columns: Mapping[str, str] | None = None,
+                    options: Mapping[str, str] | None = None, quote: str = '"') -> TableReader:
+    """Reads the tables from the database whose JDBC address is the root. A
+    table with an entry in ``partition_columns`` is read in parallel ranges of that column."""
+    columns = dict(partition_columns or {})
+    return lambda spark, url, name: read_jdbc(spark, url, name, SCHEMAS[name], columns.get(name), options=options, quote=quote)
+
+
 class PanelTables:
-    """Lazily opened panel tables of one data root.
+    """Lazily opened panel tables of one data root, Parquet unless ``reader`` says otherwise.
 
     Attribute access returns the table as a ``DataFrame``; each is opened once
     per instance, so plans built from one instance share their scans.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, reader: TableReader = read_table):
         self.spark = spark
         self.root = root
+        self.reader = reader
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        return self.reader(self.spark, self.root, name)
 
     @cached_property
     def members(self) -> DataFrame:

@@ -16,7 +16,7 @@ later batch folders only (the older ones are pruned, never read).
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,10 +65,11 @@ def latest_snapshot(spark: SparkSession, table: str) -> int | None:
     return max(done) if done else None
 
 
-def _newest_rows(rows: DataFrame, schema: T.StructType, key: str) -> DataFrame:
-    values = [f.name for f in schema.fields if f.name != key]
+def _newest_rows(rows: DataFrame, schema: T.StructType, key: str | Sequence[str]) -> DataFrame:
+    keys = [key] if isinstance(key, str) else list(key)
+    values = [f.name for f in schema.fields if f.name not in keys]
     newest = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("__row")
-    return rows.groupBy(key).agg(newest).select(key, *[F.col(f"__row.{v}").alias(v) for v in values])
+    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values])
 
 
 def _current_rows(spark: SparkSession, table: str, schema: T.StructType,
@@ -85,12 +86,12 @@ def _current_rows(spark: SparkSession, table: str, schema: T.StructType,
     return snapshot.unionByName(changes.where(F.col(BATCH_COLUMN) > F.lit(covered)))
 
 
-def read_latest(spark: SparkSession, table: str, schema: T.StructType, key: str) -> DataFrame:
+def read_latest(spark: SparkSession, table: str, schema: T.StructType, key: str | Sequence[str]) -> DataFrame:
     """Each key's row from the newest batch that changed it, in ``schema``'s columns."""
     return _newest_rows(_current_rows(spark, table, schema), schema, key)
 
 
-def compact_changes(spark: SparkSession, table: str, schema: T.StructType, key: str) -> int | None:
+def compact_changes(spark: SparkSession, table: str, schema: T.StructType, key: str | Sequence[str]) -> int | None:
     """Write the newest row of every key as a snapshot covering all batches so far.
 
     Returns the batch id the snapshot covers (None when there are no

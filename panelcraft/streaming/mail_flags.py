@@ -1,16 +1,15 @@
 """Per-member engagement with recruitment mail, tracked from the mail event feed.
 
-Exact repeated events are dropped by streaming deduplication, then one
-stateful aggregate per member code keeps the distinct opened and clicked
-message ids and the earliest open time. Distinct sets are what an exact
-distinct count needs; sizes are taken only when results are published.
-There is no watermark, so late events are counted, never dropped; the
-price is that the deduplication state keeps every distinct event, which is
-why :data:`panelcraft.session.RECOMMENDED_CONF` selects the RocksDB state
-store (state on executor disk, not in the heap). State, offsets and commits
+The stream keeps one small row for each member code, event type and message:
+the earliest open time. Repeated events and second opens fall into the same
+row, so each message counts once, and a member with much mail is many small
+rows instead of one that grows. Readers count the rows of each code. There is
+no watermark, so late events are counted, never dropped; state grows with the
+messages and lives on executor disk under the RocksDB state store that
+:data:`panelcraft.session.RECOMMENDED_CONF` selects. State, offsets and commits
 live under the checkpoint location, so a restart resumes without counting a
-file twice. The stream runs in update mode and publishes only the members
-whose flags changed (see :mod:`panelcraft.streaming.changes`).
+file twice. The stream runs in update mode and publishes only the rows that
+changed (see :mod:`panelcraft.streaming.changes`).
 """
 
 from __future__ import annotations
@@ -26,32 +25,23 @@ from panelcraft.config import RECRUITMENT_PROJECTS
 from panelcraft.sources.schemas import MAIL_EVENTS
 from panelcraft.streaming.changes import publish_changes, read_latest
 
-FLAGS = T.StructType([
-    T.StructField("p_codigo", T.StringType()),
-    T.StructField("n_opens", T.LongType()),
-    T.StructField("n_clicks", T.LongType()),
-    T.StructField("first_open_at", T.TimestampNTZType()),
-])
+MESSAGE_KEY = ("p_codigo", "event_type", "mail_message_id")
+MESSAGES = T.StructType([*[T.StructField(c, T.StringType()) for c in MESSAGE_KEY],
+                         T.StructField("first_open_at", T.TimestampNTZType())])
 
 
-def mail_flags(events: DataFrame, projects: Sequence[str] = RECRUITMENT_PROJECTS) -> DataFrame:
-    """Per member code: distinct opened / clicked messages and the first open time.
+def mail_messages(events: DataFrame, projects: Sequence[str] = RECRUITMENT_PROJECTS) -> DataFrame:
+    """Per member code, event type and message the first open time.
 
-    Works on a streaming or a batch frame of mail events.
+    Events other than opens and clicks leave one row without type and message
+    for each code. Works on a streaming or a batch frame of mail events.
     """
-    chosen = events.where(F.col("mail_tags_project").isin(list(projects))
-                          & F.col("mail_tags_panelist").isNotNull()).dropDuplicates()
-    is_open = F.col("event_type") == F.lit("Open")
-    is_click = F.col("event_type") == F.lit("Click")
-    grouped = chosen.groupBy(F.col("mail_tags_panelist").alias("p_codigo")).agg(
-        F.collect_set(F.when(is_open, F.col("mail_message_id"))).alias("__opens"),
-        F.collect_set(F.when(is_click, F.col("mail_message_id"))).alias("__clicks"),
-        F.min(F.when(is_open, F.col("open_timestamp"))).alias("first_open_at"))
-    return grouped.select(
-        "p_codigo",
-        F.size("__opens").cast("long").alias("n_opens"),
-        F.size("__clicks").cast("long").alias("n_clicks"),
-        "first_open_at")
+    counted = F.col("event_type").isin("Open", "Click")
+    return (events.where(F.col("mail_tags_project").isin(list(projects)) & F.col("mail_tags_panelist").isNotNull())
+            .groupBy(F.col("mail_tags_panelist").alias("p_codigo"),
+                     F.when(counted, F.col("event_type")).alias("event_type"),
+                     F.when(counted, F.col("mail_message_id")).alias("mail_message_id"))
+            .agg(F.min(F.when(F.col("event_type") == "Open", F.col("open_timestamp"))).alias("first_open_at")))
 
 
 def start_mail_flags(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -62,14 +52,17 @@ def start_mail_flags(spark: SparkSession, source: str, table: str, checkpoint: s
     reader = spark.readStream.schema(MAIL_EVENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    flags = mail_flags(reader.parquet(source), projects)
+    messages = mail_messages(reader.parquet(source), projects)
 
-    writer = (flags.writeStream.outputMode("update").foreachBatch(publish_changes(table))
+    writer = (messages.writeStream.outputMode("update").foreachBatch(publish_changes(table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def read_mail_flags(spark: SparkSession, table: str) -> DataFrame:
-    """The published mail flags: each member code's latest values."""
-    return read_latest(spark, table, FLAGS, "p_codigo")
+    """Per member code: distinct opened and clicked messages and the first open time."""
+    opened, clicked = (F.when(F.col("event_type") == kind, F.col("mail_message_id")) for kind in ("Open", "Click"))
+    return (read_latest(spark, table, MESSAGES, MESSAGE_KEY).groupBy("p_codigo")
+            .agg(F.count(opened).alias("n_opens"), F.count(clicked).alias("n_clicks"),
+                 F.min("first_open_at").alias("first_open_at")))

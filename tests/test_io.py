@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import os
 import uuid
@@ -9,11 +10,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from panelcraft.plans.audit import mapping_extract
 from panelcraft.plans.meter import ingest_device_activity
+from panelcraft.session import materialize, staged_copies_removed
 from panelcraft.sources.csv import COMMA, SEMICOLON_NA, read_csv, write_csv
 from panelcraft.sources.jdbc import read_jdbc, write_jdbc
 from panelcraft.sources.schemas import DEVICE_ACTIVITY
 from panelcraft.sources.sinks import export_dated, write_snapshot
+from panelcraft.sources.tables import PanelTables, csv_tables, database_tables
 from tests.builders import frame, ts
 
 DDL = "k string, v string"
@@ -65,7 +69,15 @@ def test_dated_export_rerun_replaces_same_files(spark, scratch):
     export_dated(reports, scratch, day)
     out = export_dated(reports, scratch, day)
     assert sorted(tuple(r) for r in out.collect()) == [("first_2022_06_01.csv", 2), ("second_2022_06_01.csv", 0)]
-    assert sorted(os.listdir(scratch)) == ["first_2022_06_01.csv", "second_2022_06_01.csv"]
+    files = sorted(name for name in os.listdir(scratch) if not name.endswith(".crc"))
+    assert files == ["first_2022_06_01.csv", "second_2022_06_01.csv"]
+    found = []
+    for name in files:
+        with open(os.path.join(scratch, name), newline="") as file:
+            found.append(list(csv.reader(file)))
+    header = ["k", "v"]
+    assert found[0][0] == header and sorted(found[0][1:]) == [["a", "x, y"], ["b", ""]]
+    assert found[1] == [header]
 
 
 def test_snapshot_replaces_content_and_survives_a_failed_write(spark, scratch):
@@ -79,6 +91,15 @@ def test_snapshot_replaces_content_and_survives_a_failed_write(spark, scratch):
     assert _rows(spark.table(name)) == [("c", "3")]
 
 
+def test_snapshot_takes_new_columns_and_keeps_earlier_files(spark, scratch):
+    name = f"snap_{uuid.uuid4().hex[:8]}"
+    write_snapshot(frame(spark, DDL, [("a", "1")]), name, scratch)
+    out = write_snapshot(frame(spark, "k string, v long, w string", [("b", 2, "x")]), name, scratch)
+    assert out.dtypes == [("k", "string"), ("v", "bigint"), ("w", "string")]
+    assert [tuple(r) for r in out.collect()] == [("b", 2, "x")]
+    assert len(os.listdir(os.path.join(scratch, name))) == 2
+
+
 DERBY = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
 
@@ -115,3 +136,25 @@ def test_ingest_returns_its_own_input_only(spark, scratch):
 
     assert load([20220301, 20220302, 20220302, 20220231, 0], "one") == ([20220301, 20220302], 2)
     assert load([20220302], "two") == ([20220302], 0)
+
+
+def test_the_audit_reads_its_tables_from_a_database_or_csv_files(spark, scratch, sf0001):
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex};create=true"
+    parquet = PanelTables(spark, sf0001)
+    for name in ("members", "campaigns", "connector_mappings", "member_panels"):
+        write_jdbc(parquet.table(name), url, name, mode="append", options={"driver": DERBY})
+        write_csv(parquet.table(name), f"{scratch}/{name}.csv")
+    # The embedded database holds text as CLOB, which it can't compare, so Spark filters.
+    database = database_tables({"members": "p_id"}, {"driver": DERBY, "pushDownPredicate": "false"})
+    expected = sorted(mapping_extract(parquet).collect(), key=str)
+    assert expected
+    for tables in (PanelTables(spark, url, database), PanelTables(spark, scratch, csv_tables())):
+        assert sorted(mapping_extract(tables).collect(), key=str) == expected
+
+
+def test_staged_copies_go_when_their_block_ends(spark):
+    with staged_copies_removed(spark):
+        path = materialize(frame(spark, DDL, [("a", "1")])).inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(path)
+    assert not os.path.exists(os.path.dirname(path))
+    assert materialize(frame(spark, DDL, [("a", "1")])).count() == 1
