@@ -20,7 +20,7 @@ _JOINT = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 _RUN = re.compile(f"[{_OTHER}](?:(?<= [{_OTHER}])| )")
 
 # Texts are encoded in runs of about this many characters.
-RUN_CHARS = 2 << 20
+RUN_CHARS = 1 << 19
 
 
 def cut(text: str) -> list[str]:
@@ -71,7 +71,7 @@ class UnitEncoder:
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
-                 most_units: int = 800_000, most_chars: int = 24 << 20) -> None:
+                 most_units: int = 300_000, most_chars: int = 12 << 20) -> None:
         self.encode, self.most_units, self.most_chars = encode, most_units, most_chars
         self._forget()
 
