@@ -38,7 +38,7 @@ from panelcraft.operators.aggregates import (
     join_values,
 )
 from panelcraft.operators.joins import attach_attributes, enrich, resolve_region
-from panelcraft.plans import audit, cohort, meter
+from panelcraft.plans import audit, cohort, funnel, meter
 from panelcraft.session import materialize, staged_copies_removed, work_dir
 from panelcraft.sources.csv import SEMICOLON_NA, read_csv, write_csv
 from panelcraft.sources.schemas import MEMBER_ATTRIBUTES
@@ -293,6 +293,11 @@ def meter_gaps(spark: SparkSession, root: str) -> DataFrame:
     return cohort.meter_gaps(_t(spark, root), COHORT)
 
 
+def cohort_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Invitations, activations and first meter activity per recruitment survey and day."""
+    return funnel.cohort_funnel(_t(spark, root), COHORT)
+
+
 def cohort_report(spark: SparkSession, root: str, cfg: CohortConfig = COHORT) -> DataFrame:
     """Build the cohort report and publish it as a snapshot table.
 
