@@ -122,7 +122,7 @@ class ByteBpe:
                 for piece in self.pieces(unit):
                     ids += self.encode_piece(piece.encode())
             counts[i] = len(ids) - before
-        if len(self.fits) > 2_000_000:
+        if len(self.fits) > 500_000:
             self.fits.clear()
         return np.array(ids, np.uint32), counts
 

@@ -124,7 +124,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     def predicted(column: pa.Array) -> pa.Array:
         model, texts = shared.value, column.to_pylist()
         names, scores = [], []
-        for part in runs(texts, 1 << 20):
+        for part in runs(texts, 1 << 17):  # n-grams of a run fit the processor's cache
             found = posteriors(texts[part], model)
             names += [model.languages[i] for i in found.argmax(axis=1)]
             scores += found.max(axis=1).tolist()

@@ -21,7 +21,7 @@ _VALUES[65:91] = _VALUES[97:123]
 _BASE, _INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 
 # Texts are worked on in runs of about this many bytes.
-RUN_BYTES = 2 << 20
+RUN_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
