@@ -29,11 +29,12 @@ from panelcraft.sources.tables import table_path
 STATES = 8
 CLASSES = 1 << 13
 
-# Rounds over a few records, to settle the states, and then over all.
-WARM_ROUNDS, FULL_ROUNDS = 12, 2
+# Rounds of Baum-Welch, each over all training documents.
+ROUNDS = 14
 
 # Training cuts documents into passages of at most this many tokens.
 PASSAGE = 256
+RUN_TOKENS = 1 << 18
 RECORD_BYTES = 8 << 20
 
 # Pseudo-tokens that each state draws from the whole corpus.
@@ -61,14 +62,15 @@ def tokenize(docs: DataFrame) -> DataFrame:
     def recorded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for part, data, places in text_runs(batch.column(1), RECORD_BYTES):
-                hashes, borders = word_hashes(data, places)
-                hashes = np.insert(hashes, borders[1:], END)
+            for rows, _, _ in text_runs(batch.column(1), RECORD_BYTES):
+                # Hashing takes many times a text's memory, so it works on smaller runs than a record.
+                hashed = [word_hashes(data, places) for _, data, places in text_runs(batch.column(1)[rows])]
+                hashes = np.concatenate([np.insert(found, borders[1:], END) for found, borders in hashed])
+                sizes = np.concatenate([np.diff(borders) + 1 for _, borders in hashed])
                 words, tokens = np.unique(hashes, return_inverse=True)
-                rows = slice(part.start, part.stop)
                 yield pa.RecordBatch.from_pylist([{
                     "record": number, "doc_ids": batch.column(0)[rows].to_pylist(), "learn": batch.column(2)[rows].to_pylist(),
-                    "sizes": (np.diff(borders) + 1).tolist(), "words": words.tobytes(), "tokens": tokens.astype(np.int32).tobytes(),
+                    "sizes": sizes.tolist(), "words": words.tobytes(), "tokens": tokens.astype(np.int32).tobytes(),
                 }], schema=layout)
                 number += 1
 
@@ -97,42 +99,59 @@ def count_words(records: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def expected_counts(model: HiddenMarkov, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One Baum-Welch pass over passages of classes, a row each, filled up with
-    -1: expected first states, moves, and states for each class."""
-    n, width = passages.shape
-    real = passages >= 0
-    seen = model.ratio[passages] * real[:, :, None]  # zero past the end
-    forward = np.empty((width, n, len(model.start)), np.float32)
-    scale = np.ones((width, n), np.float32)
-    for t in range(width):
-        ahead = (model.start if t == 0 else forward[t - 1] @ model.move) * seen[:, t]
-        total = ahead.sum(axis=1)
-        scale[t] = np.where(real[:, t], total, 1)
-        forward[t] = ahead / scale[t][:, None]
-    moves = np.zeros_like(model.move, np.float64)
-    states = np.empty_like(forward)
-    back = np.ones_like(forward[0])
-    for t in range(width - 1, -1, -1):
-        states[t] = forward[t] * back
-        if t:
-            coming = seen[:, t] * back / scale[t][:, None]
-            moves += (forward[t - 1].T @ coming) * model.move
-            back = np.where(real[:, t][:, None], coming @ model.move.T, 1)
-    flat, places = states.transpose(1, 0, 2)[real], passages[real]
-    classes = np.stack([np.bincount(places, flat[:, k], CLASSES) for k in range(flat.shape[1])], axis=1)
-    return states[0].sum(axis=0), moves, classes
-
-
-def cut_passages(classes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Documents' classes as rows of at most ``PASSAGE``, filled up with -1."""
+def expected_counts(model: HiddenMarkov, classes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One Baum-Welch pass over sequences of classes, longest first: expected
+    first states, moves, and states for each class."""
+    k = len(model.start)
+    active = np.searchsorted(-sizes, -np.arange(sizes.max(initial=0)), "left")
+    steps = np.concatenate([[0], np.cumsum(active)])
+    # All sequences' first tokens, then their second ones and so on, so that each step reads one block.
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    timed = np.empty(len(classes), np.int64)
+    timed[steps[np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] + owner] = classes
+    seen = np.take(np.ascontiguousarray(model.ratio.T), timed, axis=1)
+    forward = np.empty_like(seen)
+    for t, n in enumerate(active):
+        at = slice(steps[t], steps[t] + n)
+        ahead = (model.move.T @ forward[:, steps[t - 1]:steps[t - 1] + n] if t else model.start[:, None]) * seen[:, at]
+        total = ahead.sum(axis=0)
+        np.divide(ahead, total, out=forward[:, at])
+        seen[:, at] /= total
+    moves = np.zeros((k, k))
+    back = np.ones((k, active[-1] if len(active) else 0), np.float32)
+    for t in range(len(active) - 1, 0, -1):
+        n, at, before = active[t], slice(steps[t], steps[t] + active[t]), steps[t - 1]
+        coming = seen[:, at] * back
+        moves += forward[:, before:before + n] @ coming.T
+        forward[:, at] *= back
+        back = np.ones((k, active[t - 1]), np.float32)
+        np.matmul(model.move, coming, out=back[:, :n])
+    forward[:, :len(sizes)] *= back
+    return (forward[:, :len(sizes)].sum(axis=1, dtype=np.float64), moves * model.move,
+            np.stack([np.bincount(timed, row, CLASSES) for row in forward], axis=1))
+
+
+def cut_passages(sizes: np.ndarray) -> np.ndarray:
+    """The sizes of the passages of at most ``PASSAGE`` tokens that documents of ``sizes`` are cut into."""
     rows = -(-sizes // PASSAGE)
-    place = np.arange(len(classes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    cut = np.full((rows.sum(), PASSAGE), -1, np.int64)
-    cut[np.repeat(np.cumsum(rows) - rows, sizes) + place // PASSAGE, place % PASSAGE] = classes
+    cut = np.full(rows.sum(), PASSAGE)
+    cut[np.cumsum(rows) - 1] = sizes - (rows - 1) * PASSAGE
     return cut
 
 
+def sorted_runs(classes: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sequences, longest first, in runs of about ``RUN_TOKENS``."""
+    order = np.argsort(-sizes, kind="stable")
+    starts, sizes = (np.cumsum(sizes) - sizes)[order], sizes[order]
+    ends = np.cumsum(sizes)
+    first = 0
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(ends, ends[first] - sizes[first] + RUN_TOKENS, "right")))
+        some = sizes[first:last]
+        yield classes[np.arange(some.sum()) + np.repeat(starts[first:last] - np.cumsum(some) + some, some)], some
+        first = last
+
+
 def _improve(model: HiddenMarkov, records: DataFrame, shares: np.ndarray, unseen: float) -> HiddenMarkov:
     """The model after one round of Baum-Welch over the training documents of ``records``."""
     shared = records.sparkSession.sparkContext.broadcast(model)  # states x classes
@@ -142,9 +161,8 @@ def _improve(model: HiddenMarkov, records: DataFrame, shares: np.ndarray, unseen
         total = np.zeros((1 + k + CLASSES, k))
         for _, _, learn, sizes, words, tokens in _opened(batches):
             classes = (words % np.uint64(CLASSES)).astype(np.int64)[tokens[np.repeat(learn, sizes)]]
-            passages = cut_passages(classes, sizes[learn])
-            for i in range(0, len(passages), 1024):
-                total += np.vstack(expected_counts(shared.value, passages[i:i + 1024]))
+            for run in sorted_runs(classes, cut_passages(sizes[learn])):
+                total += np.vstack(expected_counts(shared.value, *run))
         some = np.flatnonzero(total.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *(pa.array(total[some, j]) for j in range(k))],
                                          names=["row", *(f"s{j}" for j in range(k))])
@@ -174,10 +192,8 @@ def train(records: DataFrame, counts: DataFrame, states: int = STATES) -> Hidden
     emit = shares[:, None] * np.exp(noise) + 1e-12
     move = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     model = _model(np.full(states, 1 / states), move, emit / emit.sum(axis=0), shares, 1.0)
-    every = max(1, records.count() // 6)
-    few = materialize(records.where(F.pmod(F.xxhash64("record"), F.lit(every)) == 0)) if every > 1 else records
-    for part in [few] * WARM_ROUNDS + [records] * FULL_ROUNDS:
-        model = _improve(model, part, shares, 1.0)
+    for _ in range(ROUNDS):
+        model = _improve(model, records, shares, 1.0)
     return model
 
 

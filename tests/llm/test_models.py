@@ -46,6 +46,34 @@ def test_forward_recursion_and_passages_against_all_paths():
         at += n
 
 
+def test_expected_counts_against_all_paths():
+    rng = np.random.default_rng(5)
+    start, move = rng.dirichlet(np.ones(2)), rng.dirichlet(np.ones(2), 2)
+    model = hidden_markov.HiddenMarkov(*(x.astype(np.float32) for x in (start, move, rng.random((5, 2)) + 0.1)))
+    sizes, classes, at = np.array([4, 3, 3, 1]), rng.integers(0, 4, 11), 0
+    firsts, moves, emitted = np.zeros(2), np.zeros((2, 2)), np.zeros((hidden_markov.CLASSES, 2))
+    for n in sizes:
+        part = classes[at:at + n]
+        paths = {path: start[path[0]] * math.prod(move[a, b] for a, b in zip(path, path[1:]))
+                 * math.prod(model.ratio[c, s] for c, s in zip(part, path)) for path in np.ndindex(*[2] * n)}
+        for path, p in paths.items():
+            share = p / sum(paths.values())
+            firsts[path[0]] += share
+            np.add.at(moves, (path[:-1], path[1:]), share)
+            np.add.at(emitted, (part, path), share)
+        at += n
+    for found, right in zip(hidden_markov.expected_counts(model, classes, sizes), (firsts, moves, emitted)):
+        assert found == pytest.approx(right, rel=1e-4, abs=1e-6)
+
+
+def test_every_training_round_reads_all_records(two_languages, monkeypatch):
+    records = hidden_markov.tokenize(two_languages.withColumn("learn", F.lit(True)).repartition(24)).localCheckpoint()
+    improve, read = hidden_markov._improve, []
+    monkeypatch.setattr(hidden_markov, "_improve", lambda model, part, *rest: read.append(part.count()) or improve(model, part, *rest))
+    hidden_markov.train(records, hidden_markov.count_words(records), states=2)
+    assert records.count() > 12 and set(read) == {records.count()}
+
+
 def test_scores_beat_word_counts_on_held_out_texts(two_languages, docs, no_docs):
     rows = hidden_markov.score_texts(two_languages.withColumn("learn", F.col("doc_id") % 5 != 1), states=2).collect()
     held = [r for r in rows if r.doc_id % 5 == 1]
