@@ -1,20 +1,22 @@
 """License notices found by their sentences.
 
-A text's sentences are normalized and looked up among known license sentences,
-each with an identifier. The text then is the sequence of identifiers it holds,
+A text is searched for known license sentences, each with an identifier, however
+its lines are wrapped. The text then is the sequence of identifiers it holds,
 and ordered rules name the license that a run of them states. A rule takes the
 sentences it matches, so longer and more special notices come first.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.columns import spare_name
 from panelcraft.sources.tables import table_path
 
-# Known sentences in normalized form: lower case, single spaces, no quotes, no closing mark.
+# Known sentences in lower case, with single spaces, without quotes and closing mark.
 SENTENCES = {
     "licensed under cc by 4.0": "cc-by-4",
     "licensed under cc by-sa 4.0": "cc-by-sa-4",
@@ -84,22 +86,26 @@ RULES = [
     (["reserved"], "all rights reserved"),
 ]
 
-# A sentence ends at a closing mark before white space, at an empty line, and
-# before a line that begins with a capital or a number, after any comment marks.
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n\s*|\n[\s*#/;\-]*(?=[\p{Lu}0-9])"
+# Every known sentence holds one of these words, and most texts none.
+LIKELY = "(?i)licen[sc]e|permission|redistribut|software|reserved"
+
+# A sentence begins and ends at a closing mark before white space, at an empty line, and
+# before a line that begins with a capital or a number. Inside it lines may break anywhere.
+SENTENCE = (r"(?:^|[.;:!?][ \n]|\n\n|\n(?=[\p{Lu}0-9]))[*#/\- ]*((?i:"
+            + "|".join(r"[ \n]{1,2}".join(map(re.escape, s.split())) for s in SENTENCES)
+            + r"))(?=[.;:!?,]*[.;:!?](?:[ \n]|\z)|(?:,+|, and)?(?:[ \n]?\z|\n\n|\n[\p{Lu}0-9]))")
 
 
 def sentence_ids(text: Column) -> Column:
     """The identifiers of the known sentences in a text, in their order. A missing text has none."""
     known = F.create_map(*(F.lit(x) for pair in SENTENCES.items() for x in pair))
-    likely = F.filter(F.split(F.coalesce(text, F.lit("")), SENTENCE_END),
-                      lambda s: s.rlike("(?i)licen[sc]e|copyright|permi(t|ssion)|redistribut|free software|version|endorse|public domain|rights reserved"))
-
-    def normal(sentence: Column) -> Column:
-        bare = F.regexp_replace(F.lower(sentence), "[\"'`“”‘’]|(?m)^[\\s*#/;\\-]+", "")
-        return F.regexp_replace(F.trim(F.regexp_replace(bare, r"\s+", " ")), r"[.;:!?,]+$|, and$", "")
-
-    return F.filter(F.transform(likely, lambda s: F.element_at(known, normal(s))), lambda i: i.isNotNull())
+    plain = text
+    # Quotes, runs of blanks, blanks before a line break, and comment marks at the start of a line.
+    for pattern, instead in (("[\"'`“”‘’]+", ""), (r"[^\S\n]+", " "), (r" \n", "\n"), (r"(?m)^[ *#/;\-]+", "")):
+        plain = F.regexp_replace(plain, pattern, instead)
+    found = F.transform(F.regexp_extract_all(plain, F.lit(SENTENCE), F.lit(1)),
+                        lambda s: F.element_at(known, F.regexp_replace(F.lower(s), r"\s+", " ")))
+    return F.when(text.rlike(LIKELY), found).otherwise(F.array().cast("array<string>"))
 
 
 def stated_licenses(ids: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -115,3 +116,68 @@ def test_licenses(spark):
     table = spark.createDataFrame([(i, c[0], "x") for i, c in enumerate(cases)], "doc_id int, text string, licenses string")
     found = {r.doc_id: (r.licenses, len(r.unmatched)) for r in licenses.scan_licenses(table).collect()}
     assert found == {i: (c[1], c[2]) for i, c in enumerate(cases)}
+
+
+# Notices as their licenses publish them, line breaks included.
+NOTICES = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.\n",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.\n",
+}
+
+
+def test_published_notices_in_any_wrapping(spark):
+    wrapped = {"plain": lambda s: s, "comment": lambda s: "/*\n" + "".join(f" * {line}\n" for line in s.splitlines()) + " */\nint x;",
+               "hashes": lambda s: "".join(f"# {line}\r\n" for line in s.splitlines()), "narrow": lambda s: "Hello.\n" + "\n".join(s.split())}
+    cases = [(name, how, f(notice)) for name, notice in NOTICES.items() for how, f in wrapped.items()]
+    # Made-up lines around short notices.
+    cases += [("all rights reserved", "break", "(c) Someone. All rights\nreserved."), ("Apache-2.0", "capital", "Licensed under the Apache\nLicense, Version 2.0"),
+              ("MIT", "own line", "Some title\nReleased under the MIT License\nMore text")]
+    rows = licenses.scan_licenses(spark.createDataFrame(cases, "name string, how string, text string")).collect()
+    assert [(r.name, r.how, r.licenses, r.unmatched) for r in rows if r.licenses != [r.name] or r.unmatched] == []
+
+
+def test_likely_words_cover_all_sentences():
+    assert [s for s in licenses.SENTENCES if not re.search(licenses.LIKELY, s)] == []
