@@ -55,6 +55,8 @@ SENTENCES = {
     "this program is free software": "gnu-free",
     "you can redistribute it and/or modify it under the terms of the gnu general public license as published by the "
     "free software foundation": "gnu-terms",
+    "you can redistribute it and/or modify it under the terms of the gnu general public license as published by the "
+    "free software foundation, either version 3 of the license, or (at your option) any later version": "gnu-terms-3-later",
     "either version 3 of the license, or (at your option) any later version": "gnu-3-later",
     "either version 2 of the license, or (at your option) any later version": "gnu-2-later",
     "this source code form is subject to the terms of the mozilla public license, v. 2.0": "mpl-2",
@@ -66,6 +68,7 @@ SENTENCES = {
 RULES = [
     (["apache-2-named", "apache-comply", "apache-copy"], "Apache-2.0"),
     (["apache-2-named", "apache-comply"], "Apache-2.0"),
+    (["gnu-free", "gnu-terms-3-later"], "GPL-3.0-or-later"),
     (["gnu-free", "gnu-terms", "gnu-3-later"], "GPL-3.0-or-later"),
     (["gnu-free", "gnu-terms", "gnu-2-later"], "GPL-2.0-or-later"),
     (["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"], "BSD-3-Clause"),

@@ -125,6 +125,11 @@ you may not use this file except in compliance with the License.
 You may obtain a copy of the License at
 
     http://www.apache.org/licenses/LICENSE-2.0
+""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
 """,
     "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
