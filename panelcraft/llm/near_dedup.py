@@ -72,9 +72,12 @@ def sketch_texts(docs: DataFrame, width: int, size: int | None = None) -> DataFr
 
 def _least_shared(n: Column, percent: int, size: int) -> Column:
     """Retained values that two similar texts share at least. Sets that fit
-    their sketches must share ``percent`` of themselves; for others half a sketch
-    is over six standard deviations below what is expected."""
-    return F.when(n * 100 <= size * percent, F.ceil(n * percent / 100)).otherwise(F.lit(size // 2))
+    their sketches must share ``percent`` of themselves. Others are expected to
+    share that part of a sketch or more; six standard deviations less is safe,
+    and never more than half a sketch. Where nothing is left, it is one value."""
+    part = percent / 100
+    safe = max(1, min(size // 2, int(round(size * part - 6 * (size * part * (1 - part)) ** 0.5, 6))))
+    return F.when(n * 100 <= size * percent, F.ceil(n * percent / 100)).otherwise(F.lit(safe))
 
 
 def inverted_lists(sketches: DataFrame, percent: int, size: int) -> DataFrame:

@@ -49,6 +49,14 @@ def test_chains_of_edits_and_shared_passages(spark):
     check_near(spark, [" ".join(w) for w in chain] + [f"{passage} {prose(rng, 40)}" for _ in range(25)], 2)
 
 
+def test_half_alike_texts_of_different_length(spark):
+    rng = random.Random(8)
+    whole = [prose(rng, 1000) for _ in range(20)]  # made-up texts, each with its first half
+    rows = [(2 * i + j, t) for i, text in enumerate(whole) for j, t in enumerate([text, " ".join(text.split()[:530])])]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), width=2, percent=50).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_near_duplicates_of_nothing(no_docs):
     assert near_dedup.near_duplicates(no_docs).count() == 0
 
