@@ -139,6 +139,38 @@ def _linked(candidates: DataFrame, links: DataFrame | None, docs: DataFrame, wid
     return links
 
 
+def crossing_pairs(parted: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a`` < ``b`` of texts in different groups that can still be
+    similar, from the texts' ``id`` and ``group``.
+
+    The full sets are put in one order, the rarest shingles first. If the first
+    shingle that two texts share comes late in either, too few are left for them
+    to be similar. Texts that share a common passage or were edited from one
+    source begin with shingles of their own, so hardly any of them pair up.
+    """
+    sets = materialize(sketch_texts(docs.join(parted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width)
+                       .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
+                       .join(parted, "id"))
+    values = sets.select("id", "group", "n", F.explode("sketch").alias("value"))
+    shared = (values.groupBy("value").agg(F.count(F.lit(1)).alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
+              .where("texts > 1").select("value", "texts", (F.col("low") < F.col("high")).alias("mixed")))
+    ranked = (values.join(shared, "value").groupBy("id", "group", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "value", "mixed"))).alias("common")))  # one text's shingles
+    entries = materialize(
+        ranked.select("id", "group", "n", (F.col("n") - F.size("common")).alias("own"), F.posexplode("common"))
+        .select(F.col("col.value").alias("value"), "col.mixed", "id", "group", "n", (F.col("n") - F.col("own") - F.col("pos")).alias("left"))
+        .where(F.col("mixed") & (F.col("left") * 100 >= F.col("n") * percent)).drop("mixed"))
+
+    # One of two groups that meet is not the largest there, so large groups never meet themselves.
+    main = (entries.groupBy("value", "group").count().groupBy("value")
+            .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
+    sides = [entries.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "n", "left"))) for side in "ab"]
+    enough = [F.col(f"left_{side}") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent for side in "ab"]
+    return (sides[0].join(main, "value").where("group_a != main").join(sides[1], "value")
+            .where((F.col("group_a") != F.col("group_b")) & enough[0] & enough[1])
+            .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, size: int = SKETCH) -> DataFrame:
     """Groups documents whose sets of ``width``-word shingles are alike: 100
     times their intersection is at least ``percent`` times their union.
@@ -168,16 +200,10 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
         labels = sketches.select("id", F.col("id").alias("component")).limit(0)
     else:
         labels = connected_components(links)
-    grouped = materialize(lists.join(labels, "id", "left").select("value", "id", "n", F.coalesce("component", "id").alias("group")))
+    grouped = materialize(lists.join(labels, "id", "left").select("value", "id", F.coalesce("component", "id").alias("group")))
     mixed = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    sides = grouped.join(mixed.select("value"), "value", "left_semi").groupBy("value", "group").count()
-    crossing = (sides.select("value", F.col("group").alias("group_a"))
-                .join(sides.select("value", F.col("group").alias("group_b")), "value").where("group_a < group_b"))
-    for side in "ab":
-        crossing = crossing.join(grouped.select("value", F.col("group").alias(f"group_{side}"), F.col("id").alias(side),
-                                                F.col("n").alias(f"n_{side}")), ["value", f"group_{side}"])
-    alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    crossing = (crossing.where(alike).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    parted = grouped.join(mixed.select("value"), "value", "left_semi").select("id", "group").distinct()
+    crossing = (crossing_pairs(parted, docs, width, percent)
                 .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = _linked(_estimated(crossing, sketches, percent, size), links, docs, width, percent)
     if more is not links:
