@@ -26,6 +26,8 @@ from panelcraft.sources.tables import table_path
 WIDTH = 5
 PERCENT = 80
 SKETCH = 64
+# Retained values of the texts that are looked at more closely.
+FINE_SKETCH = 256
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -73,10 +75,10 @@ def sketch_texts(docs: DataFrame, width: int, size: int | None = None) -> DataFr
 def _least_shared(n: Column, percent: int, size: int) -> Column:
     """Retained values that two similar texts share at least. Sets that fit
     their sketches must share ``percent`` of themselves. Others are expected to
-    share that part of a sketch or more; six standard deviations less is safe,
-    and never more than half a sketch. Where nothing is left, it is one value."""
+    share that part of a sketch or more; six standard deviations less is safe.
+    Where nothing is left, it is one value."""
     part = percent / 100
-    safe = max(1, min(size // 2, int(round(size * part - 6 * (size * part * (1 - part)) ** 0.5, 6))))
+    safe = max(1, int(round(size * part - 6 * (size * part * (1 - part)) ** 0.5, 6)))
     return F.when(n * 100 <= size * percent, F.ceil(n * percent / 100)).otherwise(F.lit(safe))
 
 
@@ -139,35 +141,38 @@ def _linked(candidates: DataFrame, links: DataFrame | None, docs: DataFrame, wid
     return links
 
 
-def crossing_pairs(parted: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def crossing_pairs(parted: DataFrame, docs: DataFrame, width: int, percent: int, size: int = FINE_SKETCH) -> DataFrame:
     """The pairs ``a`` < ``b`` of texts in different groups that can still be
     similar, from the texts' ``id`` and ``group``.
 
-    The full sets are put in one order, the rarest shingles first. If the first
-    shingle that two texts share comes late in either, too few are left for them
+    Larger sketches are put in one order, the rarest values first. If the first
+    value that two texts share comes late in either, too few are left for them
     to be similar. Texts that share a common passage or were edited from one
-    source begin with shingles of their own, so hardly any of them pair up.
+    source begin with values of their own, so hardly any of them pair up.
     """
-    sets = materialize(sketch_texts(docs.join(parted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width)
-                       .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
-                       .join(parted, "id"))
-    values = sets.select("id", "group", "n", F.explode("sketch").alias("value"))
-    shared = (values.groupBy("value").agg(F.count(F.lit(1)).alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
-              .where("texts > 1").select("value", "texts", (F.col("low") < F.col("high")).alias("mixed")))
-    ranked = (values.join(shared, "value").groupBy("id", "group", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("texts", "value", "mixed"))).alias("common")))  # one text's shingles
+    sketches = materialize(sketch_texts(docs.join(parted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width, size)
+                           .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch"))
+    values = sketches.select("id", F.explode("sketch").alias("value"))
+    groups = values.join(parted, "id").groupBy("value").agg(
+        F.count(F.lit(1)).alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
+    shared = groups.where("texts > 1").select("value", "texts", (F.col("low") < F.col("high")).alias("mixed"))
+    ranked = (values.join(shared, "value").groupBy("id")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "value", "mixed"))).alias("common")))  # a sketch at most
+    # ``left`` counts the values of a text from this one on; values of one text alone come first.
     entries = materialize(
-        ranked.select("id", "group", "n", (F.col("n") - F.size("common")).alias("own"), F.posexplode("common"))
-        .select(F.col("col.value").alias("value"), "col.mixed", "id", "group", "n", (F.col("n") - F.col("own") - F.col("pos")).alias("left"))
-        .where(F.col("mixed") & (F.col("left") * 100 >= F.col("n") * percent)).drop("mixed"))
+        ranked.select("id", F.size("common").alias("shared"), F.posexplode("common"))
+        .select("id", "col.value", "col.mixed", (F.col("shared") - F.col("pos")).alias("left")).where("mixed").drop("mixed")
+        .join(sketches.select("id", "n").join(parted, "id"), "id").where(F.col("left") >= _least_shared(F.col("n"), percent, size)))
 
     # One of two groups that meet is not the largest there, so large groups never meet themselves.
     main = (entries.groupBy("value", "group").count().groupBy("value")
             .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
     sides = [entries.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "n", "left"))) for side in "ab"]
-    enough = [F.col(f"left_{side}") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent for side in "ab"]
+    room = F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
+    whole = F.greatest("n_a", "n_b") <= size
+    alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
     return (sides[0].join(main, "value").where("group_a != main").join(sides[1], "value")
-            .where((F.col("group_a") != F.col("group_b")) & enough[0] & enough[1])
+            .where((F.col("group_a") != F.col("group_b")) & alike & (room | ~whole))
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
