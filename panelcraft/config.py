@@ -23,6 +23,9 @@ RECRUITMENT_SURVEYS = (
 # The A/B test survey among them; it has its own cutoff and test-arm flag.
 AB_SURVEY = "RKT_720533_MX_m_weekly_recruitment_V3_AB"
 
+# The standard survey of the same country, which the A/B survey is compared with.
+STANDARD_SURVEY = "RKT_720533_MX_m_weekly_recruitment_V2"
+
 # Participation outcomes that count as an activation.
 ACTIVATION_SUBTYPES = ("CO_0", "CO_1", "CO_2", "CO_3")
 
@@ -114,11 +117,6 @@ class CohortConfig:
     region_countries: tuple[str, ...] = REGION_COUNTRIES
     invite_date: dt.date = dt.date(2022, 3, 2)
 
-    def activity_dates(self) -> list[dt.date]:
-        """The report's day columns, in date order."""
-        return [self.activity_start + dt.timedelta(days=i) for i in range(self.activity_days)]
-
-
 @dataclass(frozen=True)
 class AuditConfig:
     """Parameters of the mapping audit.

@@ -73,11 +73,6 @@ def date_stamp(name: str, day: dt.date) -> str:
     return f"{name}_{day:%Y_%m_%d}"
 
 
-def date_stamp_col(name: ColumnOrName, day: ColumnOrName) -> Column:
-    """Column form of :func:`date_stamp`."""
-    return F.concat(_col(name), F.lit("_"), F.date_format(_col(day), "yyyy_MM_dd"))
-
-
 def is_date_key(key: ColumnOrName) -> Column:
     """True when a ``yyyyMMdd`` integer key is a real Gregorian date.
 

@@ -22,11 +22,12 @@ from panelcraft.config import (
     PARTICIPATION,
     SENIORITY_EDGES,
     SENIORITY_LABELS,
+    STANDARD_SURVEY,
     STATUS_FROZEN,
     AuditConfig,
     CohortConfig,
 )
-from panelcraft.functions.dates import age_years, as_date, calendar_months, within_months
+from panelcraft.functions.dates import age_years, as_date, calendar_months, date_lit, within_months
 from panelcraft.functions.frames import drop_blank, normalize_types
 from panelcraft.functions.labels import band, equals_flag, phase, recode, status_flag
 from panelcraft.operators.aggregates import (
@@ -38,12 +39,13 @@ from panelcraft.operators.aggregates import (
     join_values,
 )
 from panelcraft.operators.joins import attach_attributes, enrich, resolve_region
-from panelcraft.plans import audit, cohort, funnel, meter
+from panelcraft.plans import audit, churn, cohort, devices, funnel, links, mapping_history, meter, timelines, weights
+from panelcraft.plans import audit_trend as trend
 from panelcraft.session import materialize, staged_copies_removed, work_dir
 from panelcraft.sources.csv import SEMICOLON_NA, read_csv, write_csv
 from panelcraft.sources.schemas import MEMBER_ATTRIBUTES
 from panelcraft.sources.sinks import export_dated, write_snapshot
-from panelcraft.sources.tables import PanelTables
+from panelcraft.sources.tables import PanelTables, TableReader, read_table
 
 COHORT = CohortConfig()
 AUDIT = AuditConfig()
@@ -298,6 +300,26 @@ def cohort_funnel(spark: SparkSession, root: str) -> DataFrame:
     return funnel.cohort_funnel(_t(spark, root), COHORT)
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each survey's meter users who are still active, week by week."""
+    return funnel.cohort_retention(_t(spark, root), COHORT)
+
+
+def ab_test_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Conversion of the A/B survey against the standard survey of the same country."""
+    return funnel.ab_test_effect(_t(spark, root), COHORT.ab_survey, STANDARD_SURVEY, COHORT)
+
+
+def geo_state_at_invitation(spark: SparkSession, root: str) -> DataFrame:
+    """Every invitation with the geolocation state in force at its time."""
+    return timelines.geo_state_at_invitation(_t(spark, root), COHORT)
+
+
+def mail_project_report(spark: SparkSession, root: str) -> DataFrame:
+    """Mails sent, opened and clicked and members activated by each recruitment project."""
+    return timelines.mail_project_report(_t(spark, root), COHORT)
+
+
 def cohort_report(spark: SparkSession, root: str, cfg: CohortConfig = COHORT) -> DataFrame:
     """Build the cohort report and publish it as a snapshot table.
 
@@ -372,6 +394,36 @@ def daily_active_members_approx(spark: SparkSession, root: str) -> DataFrame:
     return meter.daily_active_members(_t(spark, root).device_activity)
 
 
+def meter_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Meter readings joined into sessions of each member's device."""
+    return timelines.meter_sessions(_t(spark, root).device_activity)
+
+
+def meter_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Members reached in every range of 1, 7 and 28 days, from daily sketches saved first."""
+    path = work_dir(spark, "daily_reach", fresh=True)
+    timelines.save_daily_reach(_t(spark, root).device_activity, path)
+    return timelines.reach(spark.read.parquet(path), date_lit("2022-02-15"), date_lit("2022-06-30"))
+
+
+def meter_churn_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each active meter member's risk of falling silent within four weeks. The
+    model learns from the four weeks before and is saved for later scoring."""
+    tables, path = _t(spark, root), work_dir(spark, "churn_model", fresh=True)
+    churn.train(tables, churn.SCORED_DAY - dt.timedelta(days=churn.WEEKS * 7)).write().save(path)
+    return churn.score(tables, churn.load(path), churn.SCORED_DAY)
+
+
+def panel_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Weights of the members who used the meter in May 2022, for the whole active panel."""
+    return weights.panel_weights(_t(spark, root), dt.date(2022, 5, 1), dt.date(2022, 5, 31), COHORT)
+
+
+def shared_device_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of members linked by shared phones."""
+    return devices.shared_device_groups(_t(spark, root).device_logins)
+
+
 # ------------------------------------------------------------- profile answers and text
 
 def drop_blank_job(spark: SparkSession, root: str) -> DataFrame:
@@ -489,14 +541,15 @@ def dated_export(spark: SparkSession, root: str) -> DataFrame:
     return _export(reports, work_dir(spark, "exports/dated_export"))
 
 
-def mapping_audit(spark: SparkSession, root: str, cfg: AuditConfig = AUDIT) -> DataFrame:
+def mapping_audit(spark: SparkSession, root: str, cfg: AuditConfig = AUDIT, reader: TableReader = read_table) -> DataFrame:
     """The mapping audit end to end: extract once, four checks, dated exports.
 
     ``cfg`` carries the run's parameters: the scope (country, member status,
     campaign title pattern, lookback), ``as_of``, the run date of the exports
     and the expected panel. Each report is computed once, for its file and the result.
+    ``reader`` opens the tables, for example from the database whose address is ``root``.
     """
-    extract = materialize(_extract(spark, root, cfg))
+    extract = materialize(audit.mapping_extract(PanelTables(spark, root, reader), cfg))
     reports = {name: materialize(report) for name, report in audit.audit_reports(extract, cfg).items()}
     _export(reports, work_dir(spark, "exports/mapping_audit"), cfg)
     return audit.stack_reports(reports)
@@ -508,3 +561,22 @@ def csv_sink(spark: SparkSession, root: str) -> DataFrame:
     path = work_dir(spark, "exports/missing_campaigns_csv")
     write_csv(report, path)
     return read_csv(spark, path, "source_var string, missing_campaigns string")
+
+
+def audit_trend(spark: SparkSession, root: str) -> DataFrame:
+    """New, old and mended mapping faults of every day with a copy of the mappings."""
+    return trend.audit_trend(_t(spark, root), AUDIT)
+
+
+def link_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of each table whose id leads nowhere."""
+    return links.link_audit(_t(spark, root))
+
+
+def mapping_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """When each mapping was in force. The history of all copies but the last is
+    written as a table, then the last day's copy is added to what was stored."""
+    copies = _t(spark, root).mapping_snapshots
+    last = copies.agg(F.max("snapshot_date")).first()[0]
+    history = materialize(mapping_history.history_of(copies.where(F.col("snapshot_date") < date_lit(str(last)))))
+    return materialize(mapping_history.add_copy(history, copies.where(F.col("snapshot_date") == date_lit(str(last))), last)) if last else history

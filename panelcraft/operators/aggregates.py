@@ -19,14 +19,6 @@ from panelcraft.operators.joins import null_first_key
 from panelcraft.operators.ordering import number_rows
 
 
-def distinct_count(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Distinct ``value`` count per ``key``; NULL is one key and one value.
-
-    ``count_distinct`` alone skips NULL, so the value is wrapped in a struct.
-    """
-    return df.groupBy(key).agg(F.count_distinct(F.struct(F.col(value))).alias(name))
-
-
 def activity_counts(df: DataFrame, key: str, date: str) -> DataFrame:
     """Rows per ``(key, date)`` with a non-NULL date: the long activity matrix."""
     return (df.where(F.col(date).isNotNull())

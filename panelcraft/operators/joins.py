@@ -5,10 +5,9 @@ Design notes for large inputs:
 * No operator here hints a broadcast. Spark broadcasts a side only when its
   estimated size is under ``spark.sql.autoBroadcastJoinThreshold`` and
   adaptive execution re-checks the real size at runtime, falling back to a
-  sort-merge join beyond it. That is the size check. (The only hints in the
-  library are on tables bounded by construction: the per-partition offsets
-  of :mod:`panelcraft.operators.ordering` and the size-checked universe
-  lists of :func:`panelcraft.operators.aggregates.missing_items`.)
+  sort-merge join beyond it. That is the size check. (The only hint of
+  the panel operators is on a table bounded by construction: the
+  per-partition offsets of :mod:`panelcraft.operators.ordering`.)
 * "Latest per key" and "top per group" are written as a partial aggregate
   joined back, not as a window over the key, so a member holding a large
   share of the rows is combined map-side instead of landing in one task.
@@ -110,26 +109,6 @@ def enrich(df: DataFrame, other: DataFrame, left_key: str, right_key: str,
     return df.join(other, cond, "left")
 
 
-def flag_presence(df: DataFrame, other: DataFrame, key: str, name: str,
-                  default: int | None = None, dedupe: bool = False,
-                  other_key: str | None = None) -> DataFrame:
-    """Add a 1 / ``default`` column telling whether ``key`` occurs in ``other``.
-
-    Without ``dedupe`` each matching row of ``other`` repeats the left row,
-    as a left join does; with it ``other``'s keys are made distinct first so
-    every left row stays once.
-    """
-    other_key = other_key or key
-    marks = other.select(F.col(other_key).alias("__flag_key"))
-    if dedupe:
-        marks = marks.distinct()
-    marks = marks.withColumn(name, F.lit(1))
-    out = df.join(marks, df[key] == marks["__flag_key"], "left").drop("__flag_key")
-    if default is not None:
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(default)))
-    return out.withColumn(name, F.col(name).cast("int"))
-
-
 def with_group_count(df: DataFrame, keys: Sequence[str], name: str = "n") -> DataFrame:
     """Add to every row the number of rows sharing its ``keys``.
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcraft.config import INVITATION, PARTICIPATION, STATUS_FROZEN, CohortConfig
+from panelcraft.config import INVITATION, PARTICIPATION, STATUS_FROZEN, CohortConfig, MeterFilter
 from panelcraft.config import (
     AGE_EDGES,
     AGE_LABELS,
@@ -135,13 +135,16 @@ def activation_presence(tables: PanelTables, cfg: CohortConfig = CohortConfig())
 def recruitment_events(tables: PanelTables,
                        cfg: CohortConfig = CohortConfig()) -> tuple[DataFrame, DataFrame]:
     """(:func:`invitations`, :func:`activations`) from one scan of the event and
-    member tables, saved once to the shared folder."""
+    member tables, saved once to the shared folder with the columns that the report reads."""
     e = tables.member_events
     chosen = e.where(F.col("enc_nombre").isin(list(cfg.surveys)) & (
         (F.col("evt_tipo") == F.lit(INVITATION))
         | ((F.col("evt_tipo") == F.lit(PARTICIPATION))
            & F.col("evt_subtipo_participacion").isin(list(cfg.activation_subtypes)))))
-    events = materialize(chosen.join(tables.members, chosen["evt_p_id"] == tables.members["p_id"], "inner"))
+    joined = chosen.join(tables.members, chosen["evt_p_id"] == tables.members["p_id"], "inner")
+    profile = [c for c in EXTRACT_COLUMNS if c in tables.members.columns]
+    events = materialize(joined.select("evt_id", "enc_nombre", "evt_tipo", "evt_subtipo_participacion",
+                                       "evt_fecha_creacion", "p_id", *profile))
     inv = events.where(F.col("evt_tipo") == F.lit(INVITATION))
     acts = (events.where(F.col("evt_tipo") == F.lit(PARTICIPATION))
             .select("evt_id", "p_codigo", "p_estado", "evt_subtipo_participacion"))
@@ -159,7 +162,7 @@ def member_activation_flags(tables: PanelTables, cfg: CohortConfig = CohortConfi
 def segment_summary(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
     """Per recruitment survey: invitation rows, invited members and invited
     members whose code has an activation in any recruitment survey."""
-    inv, acts = recruitment_events(tables, cfg)
+    inv, acts = invitations(tables, cfg), activations(tables, cfg)
     per_member = inv.groupBy("enc_nombre", "p_id", "p_codigo").agg(F.count(F.lit(1)).alias("__rows"))
     act_codes = (acts.select(F.col("p_codigo").alias("__code")).distinct()
                  .withColumn("__act", F.lit(1)))
@@ -229,16 +232,15 @@ def with_cutoff_flags(df: DataFrame, cfg: CohortConfig = CohortConfig()) -> Data
 
 # ---------------------------------------------------------------- side tables
 
-def meter_rows(tables: PanelTables, cfg: CohortConfig = CohortConfig()) -> DataFrame:
-    """Meter activity of the configured type and device type after the date key.
+def filtered_activity(device_activity: DataFrame, meter: MeterFilter = MeterFilter()) -> DataFrame:
+    """Rows after ``meter.after_date_key`` of the activity and device type; NULLs fail.
 
-    The three predicates reach the Parquet scan; NULLs fail them.
+    The three predicates reach the Parquet scan.
     """
-    m = cfg.meter
-    return tables.device_activity.where(
-        (F.col("activity_date_key") > F.lit(m.after_date_key))
-        & (F.col("activity_type") == F.lit(m.activity_type))
-        & (F.col("device_type") == F.lit(m.device_type)))
+    return device_activity.where(
+        (F.col("activity_date_key") > F.lit(meter.after_date_key))
+        & (F.col("activity_type") == F.lit(meter.activity_type))
+        & (F.col("device_type") == F.lit(meter.device_type)))
 
 
 def device_counts(rows: DataFrame) -> DataFrame:
@@ -273,7 +275,7 @@ def primary_device(tables: PanelTables, cfg: CohortConfig = CohortConfig(),
     codes = _codes(tables, cfg, codes)
     keyed = (_coded_members(tables, codes, coded)
              .where(F.col("panelist_key").isNotNull()).select("panelist_key", "p_codigo"))
-    pairs = (meter_rows(tables, cfg)
+    pairs = (filtered_activity(tables.device_activity, cfg.meter)
              .groupBy("panelist_key", "device_key").agg(F.count(F.lit(1)).alias("__rows")))
     pairs = restrict_to(pairs, keyed, "panelist_key")
     scored = (pairs.withColumn("n", _device_total()).join(keyed, "panelist_key", "inner")

@@ -14,21 +14,13 @@ from pyspark.sql import functions as F
 from panelcraft.config import MeterFilter
 from panelcraft.functions.dates import date_key_reason
 from panelcraft.operators.joins import with_group_count
-from panelcraft.plans.cohort import device_counts, primary_device_per_key
+from panelcraft.plans.cohort import device_counts, filtered_activity, primary_device_per_key
 from panelcraft.sources.schemas import DEVICE_ACTIVITY
 
 FIRST_DATE_KEY = 20220215
 LAST_DATE_KEY = 20220630
 
 
-def filtered_activity(device_activity: DataFrame, meter: MeterFilter = MeterFilter()) -> DataFrame:
-    """Rows after ``meter.after_date_key`` of the activity and device type; NULLs fail."""
-    return device_activity.where(
-        (F.col("activity_date_key") > F.lit(meter.after_date_key))
-        & (F.col("activity_type") == F.lit(meter.activity_type))
-        & (F.col("device_type") == F.lit(meter.device_type)))
-
-
 def device_row_counts(device_activity: DataFrame, meter: MeterFilter = MeterFilter()) -> DataFrame:
     """Filtered rows per device_key, whichever members they belong to."""
     return device_counts(filtered_activity(device_activity, meter))

@@ -125,6 +125,21 @@ CONNECTOR_MAPPINGS = _schema(
     ("vd_nombre", _S),
 )
 
+MAPPING_SNAPSHOTS = _schema(
+    ("comp_co_id", _L),
+    ("snapshot_date", _D),
+    ("comp_source_var_name", _S),
+    ("comp_destination_vd_id", _L),
+    ("vd_nombre", _S),
+)
+
+DEVICE_LOGINS = _schema(
+    ("login_id", _L),
+    ("login_p_id", _L),
+    ("hardware_id", _S),
+    ("login_timestamp", _TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "members": MEMBERS,
     "member_events": MEMBER_EVENTS,
@@ -138,4 +153,6 @@ SCHEMAS: dict[str, T.StructType] = {
     "locations": LOCATIONS,
     "campaigns": CAMPAIGNS,
     "connector_mappings": CONNECTOR_MAPPINGS,
+    "mapping_snapshots": MAPPING_SNAPSHOTS,
+    "device_logins": DEVICE_LOGINS,
 }

@@ -34,11 +34,24 @@ def csv_tables(dialect: CsvDialect = COMMA) -> TableReader:
     return lambda spark, root, name: read_csv(spark, f"{root.rstrip('/')}/{name}.csv", SCHEMAS[name], dialect)
 
 
+# Numeric columns that split the growing tables into ranges of about equal size.
+RANGE_COLUMNS = {
+    "members": "p_id", "member_events": "evt_id", "member_attributes": "pv_p_id", "devices": "pdev_id",
+    "geo_states": "id", "device_activity": "panelist_key", "member_panels": "ppa_p_id", "device_logins": "login_id",
+}
+
+
 def database_tables(partition_columns: Mapping[str, str] | None = None,
                     options: Mapping[str, str] | None = None, quote: str = '"') -> TableReader:
-    """Reads the tables from the database whose JDBC address is the root. A
-    table with an entry in ``partition_columns`` is read in parallel ranges of that column."""
-    columns = dict(partition_columns or {})
+    """Reads the tables from the database whose JDBC address is the root.
+
+    Growing tables are read in parallel ranges of a numeric column:
+    :data:`RANGE_COLUMNS`, or the one that ``partition_columns`` names. Filters
+    stay in Spark, since a database may hold texts for equal that differ in
+    case or trailing blanks. Pass ``pushDownPredicate`` among the options to send them.
+    """
+    columns = RANGE_COLUMNS | dict(partition_columns or {})
+    options = {"pushDownPredicate": "false"} | dict(options or {})
     return lambda spark, url, name: read_jdbc(spark, url, name, SCHEMAS[name], columns.get(name), options=options, quote=quote)
 
 
@@ -104,3 +117,11 @@ class PanelTables:
     @cached_property
     def connector_mappings(self) -> DataFrame:
         return self.table("connector_mappings")
+
+    @cached_property
+    def mapping_snapshots(self) -> DataFrame:
+        return self.table("mapping_snapshots")
+
+    @cached_property
+    def device_logins(self) -> DataFrame:
+        return self.table("device_logins")

@@ -6,7 +6,8 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ("members", "member_events", "member_attributes", "devices", "daily_activity", "geo_states",
-          "device_activity", "mail_events", "member_panels", "locations", "campaigns", "connector_mappings")
+          "device_activity", "mail_events", "member_panels", "locations", "campaigns", "connector_mappings",
+          "mapping_snapshots", "device_logins")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

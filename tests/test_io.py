@@ -126,6 +126,18 @@ def test_csv_keeps_microseconds_and_refuses_the_null_marker(spark, scratch):
         write_csv(frame(spark, DDL, [("a", "NA")]), os.path.join(scratch, "clash"), SEMICOLON_NA)
 
 
+def test_csv_with_every_field_quoted(spark, scratch):
+    lines = ['"k","n","d","t","x"', '"a","7","2022-03-02","2022-03-02 00:03:15","1.5"', '"","","","",""', 'b,,,,']
+    with open(os.path.join(scratch, "quoted.csv"), "w") as file:
+        file.write("\n".join(lines))
+    ddl = "k string, n int, d date, t timestamp_ntz, x double"
+    rows = read_csv(spark, os.path.join(scratch, "quoted.csv"), ddl).collect()
+    assert [tuple(r) for r in rows] == [("a", 7, dt.date(2022, 3, 2), ts("2022-03-02 00:03:15"), 1.5), ("", *[None] * 4), ("b", *[None] * 4)]
+    assert read_csv(spark, os.path.join(scratch, "quoted.csv")).schema["n"].dataType.simpleString() == "int"
+    with pytest.raises(Exception, match="not a int"):
+        read_csv(spark, os.path.join(scratch, "quoted.csv"), "k int, n int, d date, t timestamp_ntz, x double").collect()
+
+
 def test_ingest_returns_its_own_input_only(spark, scratch):
     def load(keys, name):
         rows = frame(spark, "k int", [(k,) for k in keys])
@@ -144,8 +156,8 @@ def test_the_audit_reads_its_tables_from_a_database_or_csv_files(spark, scratch,
     for name in ("members", "campaigns", "connector_mappings", "member_panels"):
         write_jdbc(parquet.table(name), url, name, mode="append", options={"driver": DERBY})
         write_csv(parquet.table(name), f"{scratch}/{name}.csv")
-    # The embedded database holds text as CLOB, which it can't compare, so Spark filters.
-    database = database_tables({"members": "p_id"}, {"driver": DERBY, "pushDownPredicate": "false"})
+    # The embedded database holds text as CLOB, which it can't compare, so Spark must filter.
+    database = database_tables(options={"driver": DERBY})
     expected = sorted(mapping_extract(parquet).collect(), key=str)
     assert expected
     for tables in (PanelTables(spark, url, database), PanelTables(spark, scratch, csv_tables())):
