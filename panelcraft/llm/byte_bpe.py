@@ -8,13 +8,14 @@ whenever two neighbours could not stand side by side. Two tokens can exactly
 when merging their joined bytes gives the same two back; that answer is kept for
 each pair. A sequence whose neighbours are all compatible is the one that
 merging gives, and every position is left for good once, so the time is linear
-in the text.
+in the text. Many pieces are walked side by side, a token of each at a time.
 """
 
 from __future__ import annotations
 
 import base64
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.files import tokenizer_file
-from panelcraft.llm.units import SPACE, UnitEncoder, runs
+from panelcraft.llm.units import SPACE, UnitEncoder, text_lists
 from panelcraft.sources.tables import table_path
 
 # The split pattern of the rank files: contractions, words, numbers, marks, space.
@@ -33,6 +34,11 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Pieces of up to this many bytes are walked side by side, longer ones alone.
+SHORT = 64
+# Places for answers about pairs of tokens, a power of two. A new answer may take the place of another.
+PAIRS = 1 << 20
+
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
     """Token bytes to ids, from the content of a rank file."""
@@ -49,13 +55,21 @@ class ByteBpe:
         self.pieces = regex.compile(SPLIT).findall
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
-            self.automaton.add_word(token.decode("latin-1"), (rank, len(token) - 1))
+            if len(token) > 1:
+                self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
         # The longest other token that each token starts with.
         self.shorter = {rank: next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
                         for token, rank in ranks.items()}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.split: dict[int, tuple[int, int] | None] = {}
         self.unit = UnitEncoder(self.encode_units)
+        self.base = max(ranks.values()) + 2  # -1 and every id fit below it
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self.size = np.zeros(self.base, np.int64)
+        self.next = np.full(self.base, -1)
+        for rank, size in self.sizes.items():
+            self.size[rank], self.next[rank] = size, -1 if self.shorter[rank] is None else self.shorter[rank]
+        self.pairs = np.full(PAIRS, -1)
 
     def merge(self, data: bytes) -> list[int]:
         """The ids of a short byte string by merging the lowest-ranked pair, again and again."""
@@ -68,27 +82,72 @@ class ByteBpe:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
         return [self.ranks[p] for p in parts]
 
+    def halves(self, token: int) -> tuple[int, int] | None:
+        """The two tokens that merging last joined into this one. A single byte
+        is (-1, -1), and a token that merging never gives has none."""
+        if token not in self.split:
+            data = self.tokens[token]
+            parts = [data[i:i + 1] for i in range(len(data))]
+            while len(parts) > 2:
+                ranked = [self.ranks.get(a + b, len(self.ranks)) for a, b in zip(parts, parts[1:])]
+                i = ranked.index(best := min(ranked))
+                if best == len(self.ranks):
+                    break
+                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            self.split[token] = (-1, -1) if len(parts) == 1 else (self.ranks[parts[0]], self.ranks[parts[1]]) if len(parts) == 2 else None
+        return self.split[token]
+
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging keeps ``left`` and ``right`` apart and whole; -1 as
-        ``left`` stands for the start of a piece."""
-        known = self.fits.get((left, right))
-        if known is None:
-            if left < 0:
-                known = self.merge(self.tokens[right]) == [right]
-            else:
-                known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self.fits[left, right] = known
+        ``left`` stands for the start of a piece.
+
+        Undoing the merges at the border from the last one back shows every pair
+        that stood there. None may have been due before the merge that ended it.
+        Of equal merges the one farther left comes first.
+        """
+        known = self.halves(right) is not None and (left < 0 or self.halves(left) is not None)
+        if known and left >= 0:
+            a, b, due = left, right, len(self.ranks)
+            while True:
+                if self.ranks.get(self.tokens[a] + self.tokens[b], due) < due:
+                    known = False
+                    break
+                (_, inner), (outer, _) = self.halves(a), self.halves(b)
+                if outer >= 0 and (b >= a or inner < 0):
+                    b, due = outer, b + 1
+                elif inner >= 0:
+                    a, due = inner, a
+                else:
+                    break
         return known
 
+    def fit(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """:meth:`compatible` for many pairs. Answers are kept in a table of fixed size."""
+        pair = (left + 1) * self.base + right
+        place = ((pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - PAIRS.bit_length())).astype(np.int64)
+        known = self.pairs[place]
+        new = np.flatnonzero(known >> 1 != pair)
+        if len(new):
+            asked, where = np.unique(pair[new], return_inverse=True)
+            answers = np.array([self.compatible(p // self.base - 1, p % self.base) for p in asked.tolist()])
+            known[new] = 2 * pair[new] + answers[where]
+            self.pairs[place[new]] = known[new]
+        return (known & 1).astype(bool)
+
+    def longest(self, data: bytes) -> np.ndarray:
+        """The longest token that begins at each byte."""
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(data.decode("latin-1"))), np.int64).reshape(-1, 2)
+        best = self.bytes[np.frombuffer(data, np.uint8)]
+        best[found[:, 0] + 1 - self.size[found[:, 1]]] = found[:, 1]  # ends ascend, so the longest stays
+        return best
+
     def encode_piece(self, data: bytes) -> list[int]:
         """The ids of one match of the split pattern."""
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        longest = [0] * len(data)
-        for end, (token, before) in self.automaton.iter(data.decode("latin-1")):
-            longest[end - before] = token  # ends ascend, so the longest stays
-        sizes, shorter, fits, full = self.sizes, self.shorter, self.fits, len(data)
+        longest, fits = self.longest(data).tolist(), {}
+        sizes, shorter, full = self.sizes, self.shorter, len(data)
         closed: set[int] = set()  # positions that no way leads through
         taken: list[int] = []
         at, last, token = 0, -1, longest[0]
@@ -96,8 +155,9 @@ class ByteBpe:
             while token is not None:
                 end = at + sizes[token]
                 if end not in closed:
-                    fit = fits.get((last, token))
-                    if fit or fit is None and self.compatible(last, token):
+                    if (last, token) not in fits:
+                        fits[last, token] = self.compatible(last, token)
+                    if fits[last, token]:
                         break
                 token = shorter[token]
             if token is None:
@@ -111,20 +171,66 @@ class ByteBpe:
                     return taken
                 at, last, token = end, token, longest[end]
 
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many pieces, one after another, and the number of ids of each.
+
+        All pieces take their next token, or go back to a shorter one, at once.
+        """
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        data = b"".join(pieces)
+        found = np.fromiter(chain.from_iterable(self.automaton.iter(data.decode("latin-1"))), np.int64).reshape(-1, 2)
+        owner = np.repeat(np.arange(len(pieces)), sizes)
+        starts = found[:, 0] + 1 - self.size[found[:, 1]]
+        inside = owner[starts] == owner[found[:, 0]]
+        longest = np.append(self.bytes[np.frombuffer(data, np.uint8)], 0)
+        longest[starts[inside]] = found[inside, 1]
+
+        alone = np.flatnonzero(sizes > SHORT)
+        single = [self.encode_piece(pieces[i]) for i in alone.tolist()]
+        depth = np.zeros(len(pieces), np.int64)
+        taken = np.zeros((len(pieces), min(SHORT, sizes.max()) + 1), np.int32)
+        taken[:, 0] = -1  # the start of a piece
+        closed = np.zeros(len(pieces), np.uint64)  # a bit for each place that no way leads through
+        start, piece = np.cumsum(sizes) - sizes, np.flatnonzero(sizes <= SHORT)
+        at, token, one = np.zeros(len(piece), np.int64), longest[start[piece]], np.uint64(1)
+        while len(piece):
+            end = at + self.size[token]
+            fit = (closed[piece] >> (end - 1).astype(np.uint64)) & one == 0
+            fit[fit] = self.fit(taken[piece[fit], depth[piece[fit]]].astype(np.int64), token[fit])
+            on = piece[fit]
+            depth[on] += 1
+            taken[on, depth[on]] = token[fit]
+            at = np.where(fit, end, at)
+            token = np.where(fit, longest[start[piece] + at], self.next[token])
+            back = np.flatnonzero(token < 0)
+            if len(back):
+                off = piece[back]
+                closed[off] |= one << (at[back] - 1).astype(np.uint64)
+                token[back] = taken[off, depth[off]]
+                at[back] -= self.size[token[back]]
+                depth[off] -= 1
+            going = at < sizes[piece]
+            piece, at, token = piece[going], at[going], token[going]
+        depth[alone] = [len(x) for x in single]
+        ids = np.empty(depth.sum(), np.uint32)
+        own = np.repeat(sizes <= SHORT, depth)
+        ids[own] = taken[:, 1:][(np.arange(taken.shape[1] - 1) < depth[:, None]) & (sizes <= SHORT)[:, None]]
+        ids[~own] = np.fromiter(chain.from_iterable(single), np.uint32)
+        return ids, depth
+
     def encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids: list[int] = []
-        counts = np.empty(len(units), np.int64)
+        pieces: list[bytes] = []
+        ends = np.zeros(len(units) + 1, np.int64)
         for i, unit in enumerate(units):
-            before = len(ids)
             if unit[1:].isalpha() and unit[0] == " ":  # a word is one match
-                ids += self.encode_piece(unit.encode())
+                pieces.append(unit.encode())
             else:
-                for piece in self.pieces(unit):
-                    ids += self.encode_piece(piece.encode())
-            counts[i] = len(ids) - before
-        if len(self.fits) > 500_000:
-            self.fits.clear()
-        return np.array(ids, np.uint32), counts
+                pieces += [p.encode() for p in self.pieces(unit)]
+            ends[i + 1] = len(pieces)
+        if not pieces:
+            return np.empty(0, np.uint32), np.zeros(len(units), np.int64)
+        ids, counts = self.encode_pieces(pieces)
+        return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[ends])
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
@@ -147,8 +253,8 @@ def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text", id
 
     @F.arrow_udf("array<int>")
     def encoded(texts: pa.Array) -> pa.Array:
-        codec, texts = _codec(content.value), texts.to_pylist()
-        found = [codec.unit(texts[part]) for part in runs(texts)]
+        codec = _codec(content.value)
+        found = [codec.unit(part) for part in text_lists(texts)]
         counts = np.concatenate([c for _, c in found]) if found else np.empty(0, np.int64)
         values = np.concatenate([i for i, _ in found]) if found else np.empty(0, np.uint32)
         ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

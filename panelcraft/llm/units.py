@@ -12,6 +12,8 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Unicode white space, as the split patterns of the tokenizers define it.
 SPACE = "\t-\r \x85\xa0  -     　"
@@ -50,6 +52,18 @@ def runs(texts: Sequence[str | None], most: int = RUN_CHARS) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def text_lists(texts: pa.Array, most: int = RUN_CHARS) -> Iterator[list[str | None]]:
+    """The texts of a column as lists of about ``most`` characters, one text at
+    least, so that only one run at a time is held as Python strings."""
+    sizes = pc.utf8_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    ends, start = np.cumsum(sizes), 0
+    while start < len(texts):
+        before = ends[start] - sizes[start]
+        end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+        yield texts.slice(start, end - start).to_pylist()
+        start = end
+
+
 class _Slots(dict):
     """Numbers new keys as they are looked up."""
 
