@@ -77,7 +77,9 @@ def fit_rates(members: DataFrame, targets: np.ndarray, total: float | None = Non
     Projected gradient descent minimises the squared differences between the
     expected words of each domain and ``targets`` times ``total``, each relative to
     the domain's size. Without ``total`` the mix is as large as it can be without
-    repeating documents on average. ``most`` bounds the rates from above.
+    repeating documents on average. ``most`` bounds the rates from above; then the
+    domain with the largest target sets the size, and one that has too few
+    documents stays below its target instead of shrinking all others.
     Every round is one pass over ``members`` that adds up a number for each domain.
     """
     spark, k, limit = members.sparkSession, len(targets), np.inf if most is None else most
@@ -96,14 +98,16 @@ def fit_rates(members: DataFrame, targets: np.ndarray, total: float | None = Non
 
     sizes = expected(np.empty((0, k)), 1.0)
     if total is None:
-        total = min((s / t for s, t in zip(sizes, targets) if t > 0), default=0.0)
+        reach = [s / t if t > 0 else np.inf for s, t in zip(sizes, targets)]
+        total = min(reach) if most is None else min(1.0, most) * reach[int(np.argmax(targets))]
     first = min(limit, total / max(1.0, sizes.sum()))
     steps = np.empty((0, k))
-    wanted = targets * total
+    wanted, before = targets * total, np.full(k, np.inf)
     for _ in range(ROUNDS):
         missed = (expected(steps, first) - wanted) / np.maximum(sizes, 1.0)
-        if np.abs(missed).max() < TOLERANCE:
+        if np.abs(missed).max() < TOLERANCE or np.abs(missed - before).max() < TOLERANCE / 1000:
             break
+        before = missed
         steps = np.vstack([steps, missed])
 
     @F.arrow_udf("double")
