@@ -14,6 +14,7 @@ in the text. Many pieces are walked side by side, a token of each at a time.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -252,13 +253,15 @@ def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text", id
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_file(rank_file or RANK_FILE))
 
     @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(content.value)
-        found = [codec.unit(part) for part in text_lists(texts)]
-        counts = np.concatenate([c for _, c in found]) if found else np.empty(0, np.int64)
-        values = np.concatenate([i for i, _ in found]) if found else np.empty(0, np.uint32)
-        ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-        return pa.ListArray.from_arrays(ends, values.view(np.int32))
+        for texts in batches:
+            found = [codec.unit(part) for part in text_lists(texts)]
+            counts = np.concatenate([c for _, c in found]) if found else np.empty(0, np.int64)
+            values = np.concatenate([i for i, _ in found]) if found else np.empty(0, np.uint32)
+            ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            yield pa.ListArray.from_arrays(ends, values.view(np.int32))
+        codec.unit.forget()  # the worker may serve other operators next
 
     return docs.withColumn(ids, encoded(F.col(text)))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.columns import spare_name
-from panelcraft.llm.units import runs
+from panelcraft.llm.units import text_lists
 from panelcraft.sources.tables import table_path
 
 ORDERS = (1, 2, 3)
@@ -78,10 +78,12 @@ def train(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> La
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            names, texts = np.array(batch.column(0).to_pylist()), batch.column(1).to_pylist()
-            for part in runs(texts):
-                for name in set(names[part]):
-                    own = [t for t, n in zip(texts[part], names[part]) if n == name]
+            names, start = np.array(batch.column(0).to_pylist()), 0
+            for texts in text_lists(batch.column(1)):
+                part = names[start:start + len(texts)]
+                start += len(texts)
+                for name in set(part):
+                    own = [t for t, n in zip(texts, part) if n == name]
                     for found, _ in ngram_buckets(own):
                         counts[name] = counts.get(name, 0) + np.bincount(found, minlength=BUCKETS + 1)[:BUCKETS]
         for name, n in counts.items():
@@ -122,10 +124,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predicted(column: pa.Array) -> pa.Array:
-        model, texts = shared.value, column.to_pylist()
-        names, scores = [], []
-        for part in runs(texts, 1 << 17):  # n-grams of a run fit the processor's cache
-            found = posteriors(texts[part], model)
+        model, names, scores = shared.value, [], []
+        for texts in text_lists(column, 1 << 17):  # n-grams of a run fit the processor's cache
+            found = posteriors(texts, model)
             names += [model.languages[i] for i in found.argmax(axis=1)]
             scores += found.max(axis=1).tolist()
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])

@@ -87,9 +87,10 @@ class UnitEncoder:
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
                  most_units: int = 300_000, most_chars: int = 12 << 20) -> None:
         self.encode, self.most_units, self.most_chars = encode, most_units, most_chars
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Empties the memory of known units."""
         self.slots, self.chars = _Slots(), 0
         self.ids, self.used = np.empty(1 << 16, np.uint32), 0
         self.starts, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -134,7 +135,7 @@ class UnitEncoder:
         """All ids of the texts, one text after another, and each text's count.
         A missing text has none."""
         if len(self.slots) > self.most_units or self.chars > self.most_chars:
-            self._forget()
+            self.forget()
         units: list[str] = []
         ends = np.zeros(len(texts) + 1, np.int64)
         for i, text in enumerate(texts):
