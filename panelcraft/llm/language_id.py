@@ -135,7 +135,8 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
     both = spare_name(docs, "found")
-    found = docs.withColumn(both, predicted(F.col(text)))
+    # Spark would run a deterministic function once more for each filter on its result.
+    found = docs.withColumn(both, predicted.asNondeterministic()(F.col(text)))
     return found.withColumns({
         "lang_pred": F.when(lettered, F.col(f"{both}.lang")).otherwise(F.lit(UNKNOWN)),
         "score": F.when(lettered, F.col(f"{both}.score")).otherwise(F.lit(0.0))}).drop(both)
