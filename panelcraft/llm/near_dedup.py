@@ -26,8 +26,8 @@ from panelcraft.sources.tables import table_path
 WIDTH = 5
 PERCENT = 80
 SKETCH = 64
-# Retained values of the texts that are looked at more closely.
-FINE_SKETCH = 256
+# Bits of a set's parity.
+PARITY = 1024
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
@@ -51,9 +51,15 @@ def shingle_sets(data: np.ndarray, places: np.ndarray, width: int) -> Iterator[n
             yield words[:0]
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Of each of :data:`PARITY` parts of the hash range, whether an odd number of shingles falls there, as packed bits."""
+    counts = np.bincount((shingles & np.uint64(PARITY - 1)).astype(np.int64), minlength=PARITY)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def sketch_texts(docs: DataFrame, width: int, size: int | None = None) -> DataFrame:
     """For each text the number of its distinct shingles, two sums that tell
-    equal sets, and the ``size`` smallest shingle hashes, or all."""
+    equal sets, the ``size`` smallest shingle hashes, or all, and the set's parity."""
 
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,11 +71,12 @@ def sketch_texts(docs: DataFrame, width: int, size: int | None = None) -> DataFr
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(part.start, part.stop - part.start),
                     pa.array([len(s) for s in sets], pa.int64()), pa.array(sums[0], pa.int64()), pa.array(sums[1], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept).view(np.int64)))],
-                    names=["doc_id", "n_shingles", "sum_1", "sum_2", "sketch"])
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept).view(np.int64))),
+                    pa.array([parity(s) for s in sets], pa.list_(pa.int64()))],
+                    names=["doc_id", "n_shingles", "sum_1", "sum_2", "sketch", "parity"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(sketched, "doc_id bigint, n_shingles bigint, sum_1 bigint, sum_2 bigint, sketch array<bigint>"))
+            .mapInArrow(sketched, "doc_id bigint, n_shingles bigint, sum_1 bigint, sum_2 bigint, sketch array<bigint>, parity array<bigint>"))
 
 
 def _least_shared(n: Column, percent: int, size: int) -> Column:
@@ -141,38 +148,69 @@ def _linked(candidates: DataFrame, links: DataFrame | None, docs: DataFrame, wid
     return links
 
 
-def crossing_pairs(parted: DataFrame, docs: DataFrame, width: int, percent: int, size: int = FINE_SKETCH) -> DataFrame:
-    """The pairs ``a`` < ``b`` of texts in different groups that can still be
-    similar, from the texts' ``id`` and ``group``.
+def run_length(percent: int, size: int, missed: float = 2e-6) -> int:
+    """How many neighbours in a row two similar texts surely share somewhere
+    among ``size`` retained values of their union. Each is shared with a chance
+    of ``percent``; the longest run that is absent no likelier than ``missed``."""
+    part, length = percent / 100, 1
+    while length < size:
+        absent = [1.0] * (length + 1)  # the chance of no run that is one longer, by the values seen so far
+        while len(absent) <= size:
+            absent.append(sum((1 - part) * part ** i * absent[-1 - i] for i in range(length + 1)))
+        if absent[size] > missed:
+            break
+        length += 1
+    return length
+
+
+def texts_in_question(parted: DataFrame, sketches: DataFrame, percent: int, size: int) -> DataFrame:
+    """The texts that may be similar to one of another group: ``id``, ``n``, ``group``.
 
-    Larger sketches are put in one order, the rarest values first. If the first
-    value that two texts share comes late in either, too few are left for them
-    to be similar. Texts that share a common passage or were edited from one
-    source begin with values of their own, so hardly any of them pair up.
+    A longer text is one only if it retains the same values in a row as a text of
+    another group. Similar texts do so somewhere; those that have a passage or
+    common words alike hardly ever do.
+    """
+    texts = materialize(sketches.join(parted, "id"))
+    length = run_length(percent, size)
+    rows = F.transform(F.sequence(F.lit(1), F.size("sketch") - length + 1), lambda i: F.xxhash64(F.slice("sketch", i, length)))
+    runs = (texts.where((F.col("n") * 100 >= size * percent) & (F.size("sketch") >= length))
+            .select("id", "group", F.explode(rows).alias("run")))
+    mixed = runs.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    found = runs.join(mixed, "run", "left_semi").select("id").union(texts.where(F.col("n") <= size).select("id")).distinct()
+    return materialize(texts.select("id", "n", "group").join(found, "id"))
+
+
+def crossing_pairs(texts: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``a`` < ``b`` of ``texts`` in different groups that can still be similar.
+
+    All shingles are put in one order, the rarest first. If the first that two
+    texts share comes late in either, too few are left for them to be similar.
+    Texts that share a common passage or were edited from one source begin with
+    shingles of their own. Two texts also differ in at least as many shingles as
+    their parities differ in bits, which parts most texts of one source.
     """
-    sketches = materialize(sketch_texts(docs.join(parted.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width, size)
-                           .select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch"))
-    values = sketches.select("id", F.explode("sketch").alias("value"))
-    groups = values.join(parted, "id").groupBy("value").agg(
+    sets = materialize(sketch_texts(docs.join(texts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width)
+                       .select(F.col("doc_id").alias("id"), "sketch", "parity"))
+    values = sets.select("id", F.explode("sketch").alias("value"))
+    groups = values.join(texts, "id").groupBy("value").agg(
         F.count(F.lit(1)).alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
     shared = groups.where("texts > 1").select("value", "texts", (F.col("low") < F.col("high")).alias("mixed"))
-    ranked = (values.join(shared, "value").groupBy("id")
-              .agg(F.sort_array(F.collect_list(F.struct("texts", "value", "mixed"))).alias("common")))  # a sketch at most
-    # ``left`` counts the values of a text from this one on; values of one text alone come first.
+    ranked = values.join(shared, "value").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("texts", "value", "mixed"))).alias("common"))
+    # ``left`` counts the shingles of a text from this one on; those of one text alone come first.
     entries = materialize(
         ranked.select("id", F.size("common").alias("shared"), F.posexplode("common"))
         .select("id", "col.value", "col.mixed", (F.col("shared") - F.col("pos")).alias("left")).where("mixed").drop("mixed")
-        .join(sketches.select("id", "n").join(parted, "id"), "id").where(F.col("left") >= _least_shared(F.col("n"), percent, size)))
+        .join(texts, "id").where(F.col("left") * 100 >= F.col("n") * percent).join(sets.select("id", "parity"), "id"))
 
     # One of two groups that meet is not the largest there, so large groups never meet themselves.
     main = (entries.groupBy("value", "group").count().groupBy("value")
             .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1"))
-    sides = [entries.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "n", "left"))) for side in "ab"]
-    room = F.least("left_a", "left_b") * (100 + percent) >= (F.col("n_a") + F.col("n_b")) * percent
-    whole = F.greatest("n_a", "n_b") <= size
-    alike = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    sides = [entries.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "group", "n", "left", "parity"))) for side in "ab"]
+    both = F.col("n_a") + F.col("n_b")
+    room = F.least("left_a", "left_b") * (100 + percent) >= both * percent
+    differing = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
     return (sides[0].join(main, "value").where("group_a != main").join(sides[1], "value")
-            .where((F.col("group_a") != F.col("group_b")) & alike & (room | ~whole))
+            .where((F.col("group_a") != F.col("group_b")) & room & (differing * (100 + percent) <= both * (100 - percent)))
             .select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct())
 
 
@@ -186,7 +224,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     Missing texts and texts without words have no shingles and no links. Ids
     must be unique and not null.
     """
-    prints = materialize(sketch_texts(docs, width, size))
+    prints = materialize(sketch_texts(docs, width, size).drop("parity"))
     equal = ["n_shingles", "sum_1", "sum_2"]
     distinct = materialize(prints.where("n_shingles > 0").groupBy(*equal)
                            .agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
@@ -208,7 +246,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     grouped = materialize(lists.join(labels, "id", "left").select("value", "id", F.coalesce("component", "id").alias("group")))
     mixed = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     parted = grouped.join(mixed.select("value"), "value", "left_semi").select("id", "group").distinct()
-    crossing = (crossing_pairs(parted, docs, width, percent)
+    crossing = (crossing_pairs(texts_in_question(parted, sketches, percent, size), docs, width, percent)
                 .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = _linked(_estimated(crossing, sketches, percent, size), links, docs, width, percent)
     if more is not links:

@@ -92,3 +92,21 @@ def test_embeddings(spark):
     links = [0] * len(odd) + (close.sum(axis=1) - 1).tolist()
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (links[i], g) for i, g in wanted.items()}
     assert embedding_dedup.near_duplicate_vectors(table.where("false")).count() == 0
+
+
+def test_parity_never_differs_in_more_bits_than_the_sets_do():
+    draw = np.random.default_rng(5)
+    for size in (0, 1, 40, 3000):
+        left, right = (np.unique(draw.integers(0, 5000, size).astype(np.uint64)) for _ in range(2))
+        bits = int(np.unpackbits((near_dedup.parity(left) ^ near_dedup.parity(right)).view(np.uint8)).sum())
+        apart = len(np.setxor1d(left, right))
+        assert bits <= apart and (bits - apart) % 2 == 0
+
+
+def test_similar_sets_share_a_run_of_retained_values():
+    length = near_dedup.run_length(80, 64)
+    draw = np.random.default_rng(6)
+    shared = draw.random((200_000, 64)) < 0.8
+    runs = np.lib.stride_tricks.sliding_window_view(shared, length, axis=1).all(axis=2).any(axis=1)
+    assert length > 1 and (~runs).sum() <= 3
+    assert near_dedup.run_length(100, 64) == 64 and near_dedup.run_length(1, 64) == 1
