@@ -79,32 +79,43 @@ def sketch_texts(docs: DataFrame, width: int, size: int | None = None) -> DataFr
             .mapInArrow(sketched, "doc_id bigint, n_shingles bigint, sum_1 bigint, sum_2 bigint, sketch array<bigint>, parity array<bigint>"))
 
 
-def _least_shared(n: Column, percent: int, size: int) -> Column:
-    """Retained values that two similar texts share at least. Sets that fit
-    their sketches must share ``percent`` of themselves. Others are expected to
-    share that part of a sketch or more; six standard deviations less is safe.
-    Where nothing is left, it is one value."""
-    part = percent / 100
-    safe = max(1, int(round(size * part - 6 * (size * part * (1 - part)) ** 0.5, 6)))
-    return F.when(n * 100 <= size * percent, F.ceil(n * percent / 100)).otherwise(F.lit(safe))
+def run_length(percent: int, size: int, missed: float = 2e-6) -> int:
+    """How many neighbours in a row two similar texts surely share somewhere
+    among ``size`` retained values of their union. Each is shared with a chance
+    of ``percent``; the longest run that is absent no likelier than ``missed``."""
+    part, length = percent / 100, 1
+    while length < size:
+        absent = [1.0] * (length + 1)  # the chance of no run that is one longer, by the values seen so far
+        while len(absent) <= size:
+            absent.append(sum((1 - part) * part ** i * absent[-1 - i] for i in range(length + 1)))
+        if absent[size] > missed:
+            break
+        length += 1
+    return length
 
 
 def inverted_lists(sketches: DataFrame, percent: int, size: int) -> DataFrame:
-    """Which texts retain a value: ``value``, ``id``, ``n``.
+    """Which texts retain what: ``value``, ``id``.
 
-    Of its retained values a text is listed under the rarest only, as many as
-    two similar texts can't all miss. Very frequent shingles and common
-    passages so make no long lists, except where they are most of the text.
+    A text with more shingles than its sketch holds is listed under each few
+    values that it retains in a row. Similar texts share such a row somewhere;
+    those that have a passage or common words alike hardly ever do. A sketch
+    that holds all shingles is listed under the rarest only, as many as two
+    similar texts can't all miss. Texts just under ``size`` are listed in both ways.
     """
-    values = sketches.select("id", "n", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    length = run_length(percent, size)
+    rows = F.transform(F.sequence(F.lit(1), F.size("sketch") - length + 1), lambda i: F.xxhash64(F.slice("sketch", i, length)))
+    longer = (sketches.where((F.col("n") * 100 >= size * percent) & (F.size("sketch") >= length))
+              .select(F.explode(rows).alias("value"), "id"))
+
+    values = sketches.where(F.col("n") <= size).select("id", "n", F.explode("sketch").alias("value"))
     shared = values.groupBy("value").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    ranked = (values.join(shared, "value").groupBy("id", "n", "kept")
+    ranked = (values.join(shared, "value").groupBy("id", "n")
               .agg(F.sort_array(F.collect_list(F.struct("texts", "value"))).alias("common")))  # a sketch at most
-    rarest = F.col("kept") - _least_shared(F.col("n"), percent, size) + 1
-    listed = rarest - (F.col("kept") - F.size("common"))  # values of one text alone come first
-    return (ranked.where(listed > 0)
-            .select("id", "n", F.explode(F.slice("common", 1, listed.cast("int"))).alias("entry"))
-            .select("entry.value", "id", "n"))
+    # Values of one text alone come first.
+    listed = F.size("common") - F.ceil(F.col("n") * percent / 100) + 1
+    short = ranked.where(listed > 0).select(F.explode(F.slice("common", 1, listed.cast("int"))).alias("entry"), "id")
+    return longer.union(short.select("entry.value", "id"))
 
 
 def _estimated(pairs: DataFrame, sketches: DataFrame, percent: int, size: int) -> DataFrame:
@@ -148,40 +159,8 @@ def _linked(candidates: DataFrame, links: DataFrame | None, docs: DataFrame, wid
     return links
 
 
-def run_length(percent: int, size: int, missed: float = 2e-6) -> int:
-    """How many neighbours in a row two similar texts surely share somewhere
-    among ``size`` retained values of their union. Each is shared with a chance
-    of ``percent``; the longest run that is absent no likelier than ``missed``."""
-    part, length = percent / 100, 1
-    while length < size:
-        absent = [1.0] * (length + 1)  # the chance of no run that is one longer, by the values seen so far
-        while len(absent) <= size:
-            absent.append(sum((1 - part) * part ** i * absent[-1 - i] for i in range(length + 1)))
-        if absent[size] > missed:
-            break
-        length += 1
-    return length
-
-
-def texts_in_question(parted: DataFrame, sketches: DataFrame, percent: int, size: int) -> DataFrame:
-    """The texts that may be similar to one of another group: ``id``, ``n``, ``group``.
-
-    A longer text is one only if it retains the same values in a row as a text of
-    another group. Similar texts do so somewhere; those that have a passage or
-    common words alike hardly ever do.
-    """
-    texts = materialize(sketches.join(parted, "id"))
-    length = run_length(percent, size)
-    rows = F.transform(F.sequence(F.lit(1), F.size("sketch") - length + 1), lambda i: F.xxhash64(F.slice("sketch", i, length)))
-    runs = (texts.where((F.col("n") * 100 >= size * percent) & (F.size("sketch") >= length))
-            .select("id", "group", F.explode(rows).alias("run")))
-    mixed = runs.groupBy("run").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    found = runs.join(mixed, "run", "left_semi").select("id").union(texts.where(F.col("n") <= size).select("id")).distinct()
-    return materialize(texts.select("id", "n", "group").join(found, "id"))
-
-
 def crossing_pairs(texts: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``a`` < ``b`` of ``texts`` in different groups that can still be similar.
+    """The pairs ``a`` < ``b`` of ``texts`` (``id``, ``n``, ``group``) in different groups that can still be similar.
 
     All shingles are put in one order, the rarest first. If the first that two
     texts share comes late in either, too few are left for them to be similar.
@@ -230,12 +209,12 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                            .agg(F.min(F.struct("doc_id", "sketch")).alias("first"))
                            .select("first.doc_id", *equal, "first.sketch"))
     sketches = distinct.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
-    lists = materialize(inverted_lists(sketches, percent, size))
 
     # Every text of a list against one of them, another for each list.
-    heads = lists.groupBy("value").agg(F.min_by("id", F.xxhash64("id", "value")).alias("head"), F.count(F.lit(1)).alias("texts"))
-    pairs = (lists.join(heads.where("texts > 1"), "value").where("id != head")
-             .select(F.col("id").alias("a"), F.col("head").alias("b")).distinct())
+    entries = inverted_lists(sketches, percent, size)
+    heads = entries.groupBy("value").agg(F.min_by("id", F.xxhash64("id", "value")).alias("head"), F.count(F.lit(1)).alias("texts"))
+    lists = materialize(entries.join(heads.where("texts > 1"), "value").select("value", "id", "head"))
+    pairs = lists.where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
     links = _linked(_estimated(pairs, sketches, percent, size), None, docs, width, percent)
 
     # What is left in a list: texts of different groups.
@@ -246,7 +225,7 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
     grouped = materialize(lists.join(labels, "id", "left").select("value", "id", F.coalesce("component", "id").alias("group")))
     mixed = grouped.groupBy("value").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     parted = grouped.join(mixed.select("value"), "value", "left_semi").select("id", "group").distinct()
-    crossing = (crossing_pairs(texts_in_question(parted, sketches, percent, size), docs, width, percent)
+    crossing = (crossing_pairs(materialize(sketches.select("id", "n").join(parted, "id")), docs, width, percent)
                 .join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
     more = _linked(_estimated(crossing, sketches, percent, size), links, docs, width, percent)
     if more is not links:
