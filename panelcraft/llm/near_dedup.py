@@ -210,9 +210,9 @@ def near_duplicates(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT,
                            .select("first.doc_id", *equal, "first.sketch"))
     sketches = distinct.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "sketch")
 
-    # Every text of a list against one of them, another for each list.
+    # Every text of a list against one of them. Lists of the same texts choose among eight.
     entries = inverted_lists(sketches, percent, size)
-    heads = entries.groupBy("value").agg(F.min_by("id", F.xxhash64("id", "value")).alias("head"), F.count(F.lit(1)).alias("texts"))
+    heads = entries.groupBy("value").agg(F.min_by("id", F.xxhash64("id", F.pmod("value", F.lit(8)))).alias("head"), F.count(F.lit(1)).alias("texts"))
     lists = materialize(entries.join(heads.where("texts > 1"), "value").select("value", "id", "head"))
     pairs = lists.where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
     links = _linked(_estimated(pairs, sketches, percent, size), None, docs, width, percent)
