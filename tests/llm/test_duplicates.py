@@ -94,6 +94,16 @@ def test_embeddings(spark):
     assert embedding_dedup.near_duplicate_vectors(table.where("false")).count() == 0
 
 
+def test_blocks_are_sent_once_for_each_share(spark):
+    rows = np.random.default_rng(3).normal(size=(600, 16)).tolist()
+    table = spark.createDataFrame(list(enumerate(rows)), "vec_id bigint, embedding array<double>")
+    blocks = embedding_dedup.materialize(embedding_dedup.blocks_of(table, 16, 600, 10))
+    cells = embedding_dedup.meeting_blocks(blocks, 4, 0.0).select("cell", "block", "meets").collect()
+    names = {r.block for r in blocks.select("block").collect()}
+    assert len(names) > 40 and len(cells) <= 4 * len(names)
+    assert {(r.block, other) for r in cells for other in r.meets} == {(a, b) for a in names for b in names}
+
+
 def test_parity_never_differs_in_more_bits_than_the_sets_do():
     draw = np.random.default_rng(5)
     for size in (0, 1, 40, 3000):
