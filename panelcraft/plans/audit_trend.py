@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcraft.config import AuditConfig
 from panelcraft.operators.aggregates import missing_pairs
+from panelcraft.session import materialize
 from panelcraft.sources.tables import PanelTables
 
 FINDING = ("report", "source_var", "dest_var", "campaign", "panel")
@@ -74,7 +75,8 @@ def audit_trend(tables: PanelTables, cfg: AuditConfig = AuditConfig()) -> DataFr
     dates = tables.mapping_snapshots.select(F.col("snapshot_date").alias("run_date")).where("run_date IS NOT NULL").distinct()
     order = Window.orderBy("run_date")  # a row for each day
     runs = dates.select("run_date", F.lag("run_date").over(order).alias("previous_run_date")).where("previous_run_date IS NOT NULL")
-    found = findings(extracts(tables, cfg), cfg)
+    # Every check reads the extract, and each run's findings are read twice.
+    found = materialize(findings(materialize(extracts(tables, cfg)), cfg))
     now = runs.join(found, "run_date").withColumn("now", F.lit(True))
     before = (runs.join(found.withColumnRenamed("run_date", "previous_run_date"), "previous_run_date").withColumn("now", F.lit(False)))
     status = (F.when(F.bool_and("now"), "new").when(F.bool_or("now"), "old").otherwise("gone")).alias("status")

@@ -151,6 +151,8 @@ def test_trend_tells_new_old_and_mended_faults(spark, scratch):
         spark, scratch, members=member, member_panels=[(n, 1, "panel_esp") for n in (1, 2, 3)],
         campaigns=[(n, f"camp{n}", n, "FIRST_ACTIVITY_ES") for n in (1, 2, 3)],
         mapping_snapshots=[(n, day, "age", 5, "other" if n == 3 and i in (1, 2) else "age") for i, day in enumerate(days) for n in (1, 2, 3)])
-    rows = audit_trend.audit_trend(tables).where("report = 'minority_mappings'").collect()
+    trend = audit_trend.audit_trend(tables)
+    assert not any("/members.parquet" in name for name in trend.inputFiles())  # the extract is made once, not for each check
+    rows = trend.where("report = 'minority_mappings'").collect()
     assert sorted((r.run_date.day, r.previous_run_date.day, r.dest_var, r.campaign, r.status) for r in rows) == [
         (2, 1, "other", "camp3", "new"), (4, 2, "other", "camp3", "old"), (5, 4, "other", "camp3", "gone")]
