@@ -3,13 +3,15 @@
 Labelled texts give preference pairs: a good text is to rank above a bad one.
 The chance that it does is the logistic function of the difference of their
 strengths, and a text's strength is a weighted sum of what can be counted in it.
-The weights follow from the logistic loss over the pairs' feature differences. A
-quantile of the labelled texts' strengths then tells good from bad.
+The weights follow from the logistic loss over the feature differences of all pairs.
+How a text fares against all of the other kind depends on its strength alone, so a
+histogram of strengths stands for the pairs. A quantile of the labelled texts'
+strengths then tells good from bad.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.words import SPACES, text_runs, word_hashes
+from panelcraft.session import materialize
 from panelcraft.sources.tables import table_path
 
-# Training reads about this many labelled texts of each kind, chosen by a hash of their ids.
-ROWS_PER_LABEL = 10_000
-# Preference pairs that each labelled text takes part in, at least.
-PAIRS_PER_ROW = 8
+# Labelled texts whose measures are kept together.
+PACK = 1 << 17
+# Strengths, from their mean, at which texts are counted to find how others fare against them.
+GRID = np.arange(-16, 16, 1 / 8) + 1 / 16
 # Bends of the curve that turns a measure into its share of the strength.
 KNOTS = (0.02, 0.1, 0.3, 0.5, 0.7, 0.9, 0.98)
 PENALTY = 1e-3
@@ -95,59 +98,92 @@ def _hinges(found: np.ndarray, knots: np.ndarray) -> np.ndarray:
     return np.minimum(above / spread, 20).reshape(len(found), -1)
 
 
-def _fit(differences: np.ndarray, rounds: int = 100) -> np.ndarray:
-    """Weights of the smallest logistic loss over the feature differences of
-    preferred and other texts, by Newton steps."""
-    weights = np.zeros(differences.shape[1])
-    for _ in range(rounds):
-        wrong = 1 / (1 + np.exp(np.clip(differences @ weights, -50, 50)))
-        slope = differences.T @ wrong / len(differences) - PENALTY * weights
-        bend = (differences * (wrong * (1 - wrong))[:, None]).T @ differences / len(differences) + PENALTY * np.eye(len(weights))
-        step = np.linalg.solve(bend, slope)
-        weights += step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights
+def _places(strengths: np.ndarray) -> np.ndarray:
+    """The nearest place on :data:`GRID` of each strength."""
+    return np.clip(np.floor((strengths - GRID[0]) / (GRID[1] - GRID[0]) + 0.5), 0, len(GRID) - 1).astype(np.int64)
+
+
+def _summed(packs: DataFrame, part: Callable[[np.ndarray, int], np.ndarray], size: int) -> np.ndarray:
+    """``part``, ``size`` numbers for the measures of some texts and their quality,
+    summed for the bad texts and for the good. The order of the sum is fixed."""
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                total = np.zeros((2, size))
+                for kind, name in enumerate(("bad", "good")):
+                    found = np.frombuffer(batch.column(name)[row].as_py()).reshape(-1, len(MEASURES))
+                    for start in range(0, len(found), 8192):
+                        total[kind] += part(found[start:start + 8192], kind)
+                yield pa.RecordBatch.from_arrays([batch.column("pack").slice(row, 1), pa.array([total.tobytes()])], names=["pack", "sums"])
+
+    table = packs.mapInArrow(sums, "pack bigint, sums binary").toArrow().sort_by("pack")
+    return sum((np.frombuffer(t.as_py()).reshape(2, size) for t in table["sums"]), np.zeros((2, size)))
 
 
-def rank_pairs(good: np.ndarray, bad: np.ndarray, bad_share: float) -> QualityModel:
-    """A model from the measures of good and of bad texts.
+def _counted(packs: DataFrame, values: Callable[[np.ndarray], np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each column of ``values`` of all measures its different values to three
+    digits, ascending, and how many texts have at most that."""
 
-    Every text meets at least :data:`PAIRS_PER_ROW` of the other kind. The
-    threshold is the quantile of all strengths below which ``bad_share`` of the
-    labelled texts lie. Without texts of both kinds nothing can be preferred,
-    and every text scores :data:`GOOD`.
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name in ("bad", "good"):
+                for data in batch.column(name).to_pylist():
+                    for i, column in enumerate(values(np.frombuffer(data).reshape(-1, len(MEASURES))).T):
+                        part, power = np.frexp(column)
+                        found, n = np.unique(np.ldexp(np.round(part * 4096) / 4096, power), return_counts=True)
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), i)), pa.array(found), pa.array(n)], names=["column", "value", "n"])
+
+    table = (packs.mapInArrow(counts, "column bigint, value double, n bigint").groupBy("column", "value").agg(F.sum("n").alias("n"))
+             .toArrow().sort_by([("column", "ascending"), ("value", "ascending")]))
+    column, value, n = (table[c].to_numpy() for c in ("column", "value", "n"))
+    return {int(i): (value[column == i], np.cumsum(n[column == i])) for i in np.unique(column)}
+
+
+def rank_pairs(packs: DataFrame, rounds: int = 30) -> QualityModel:
+    """A model from the measures of all good and bad texts, in :func:`measured_packs`.
+
+    Every good text is compared with every bad one. The weights have the smallest
+    logistic loss over these pairs, found by Newton steps. The threshold is the
+    strength that as many labelled texts stay below as are bad. Without texts of
+    both kinds nothing can be preferred, and every text scores :data:`GOOD`.
     """
-    if not len(good) or not len(bad):
+    n = _summed(packs, lambda found, kind: np.array([len(found)]), 1)[:, 0]
+    if not n.all():
         return QualityModel(np.zeros((len(MEASURES), 1)), np.zeros(2 * len(MEASURES)), 0.0)
-    knots = np.quantile(np.vstack([good, bad]), KNOTS, axis=0).T
-    x, y = _hinges(good, knots), _hinges(bad, knots)
-    rng = np.random.default_rng(1)
-    pairs = PAIRS_PER_ROW * max(len(x), len(y))
-    a, b = (np.concatenate([rng.permutation(n) for _ in range(-(-pairs // n))])[:pairs] for n in (len(x), len(y)))
-    weights = _fit(x[a] - y[b])
-    strengths = np.concatenate([x @ weights, y @ weights])
-    shares = np.concatenate([np.full(len(x), (1 - bad_share) / len(x)), np.full(len(y), bad_share / len(y))])
-    order = np.argsort(strengths, kind="stable")
-    below = np.searchsorted(np.cumsum(shares[order]), bad_share * (1 - 1e-9))
-    return QualityModel(knots, weights, float(strengths[order][below:below + 2].mean()))
-
-
-def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LABEL) -> QualityModel:
-    """A model from the ``text`` of ``docs`` and ``labels``, whose ``quality`` is
-    1 for the ids of good texts and 0 for those of bad ones.
+    knots = np.array([values[np.searchsorted(upto, np.array(KNOTS) * upto[-1])] for _, (values, upto) in sorted(_counted(packs, lambda found: found).items())])
+    size, places = len(MEASURES) * (1 + len(KNOTS)), len(GRID)
+    mean = _summed(packs, lambda found, kind: _hinges(found, knots).sum(axis=0), size).sum(axis=0) / n.sum()
+    loses = 1 / (1 + np.exp(GRID[None, :] - GRID[:, None]))  # the chance that the first, of lower or higher strength, is preferred
+    weights = np.zeros(size)
+    for _ in range(rounds):
+        bad, good = _summed(packs, lambda found, kind: np.bincount(_places((_hinges(found, knots) - mean) @ weights), minlength=places), places) / n[:, None]
+        wrong = loses @ good, -(bad @ loses)  # of a bad text against all good ones, and of a good one
+        sure = loses * (1 - loses)
+        bends = sure @ good, bad @ sure
+
+        def sums(found: np.ndarray, kind: int) -> np.ndarray:
+            x = _hinges(found, knots) - mean
+            strengths = x @ weights
+            at = _places(strengths)
+            among = (at[:, None] == np.arange(places)).astype(np.float64)
+            return np.concatenate([np.interp(strengths, GRID, wrong[kind]) @ x, ((x * bends[kind][at, None]).T @ x).ravel(), (among.T @ x).ravel()])
+
+        slopes, squares, parts = np.split(_summed(packs, sums, size + size ** 2 + places * size) / n[:, None], [size, size + size ** 2], axis=1)
+        low, high = parts.reshape(2, places, size)
+        both = low.T @ sure @ high
+        bend = squares.sum(axis=0).reshape(size, size) - both - both.T + PENALTY * np.eye(size)
+        step = np.linalg.solve(bend, -slopes.sum(axis=0) - PENALTY * weights)
+        weights = weights + step * min(1.0, 5 / max(np.abs(step).max(), 1e-12))
+        if np.abs(step).max() < 1e-3:
+            break
+    values, upto = _counted(packs, lambda found: (_hinges(found, knots) @ weights)[:, None])[0]
+    below = np.searchsorted(upto, n[0])
+    return QualityModel(knots, weights, float(values[below:below + 2].mean()))
 
-    Other labels and labels without a text don't count, repeated ones count
-    once, and an id labelled both ways counts as both. A missing text counts as
-    empty. If a kind has more than ``rows_per_label`` labels, about that many are
-    chosen by their ids. Texts are read whole, and the driver receives twelve
-    numbers for each.
-    """
-    labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
-    rows = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    share = F.when(F.col("quality") == 1, rows_per_label / rows.get(1, 1)).otherwise(rows_per_label / rows.get(0, 1))
-    chosen = F.broadcast(labels.where(part < share))  # about rows_per_label of each kind at most
+
+def measured_packs(docs: DataFrame, labels: DataFrame, size: int = PACK) -> DataFrame:
+    """The measures of all labelled texts in packs of about ``size``: ``pack``, ``bad`` and ``good``."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,14 +192,31 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_label: int = ROWS_PER_LAB
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(part.start, part.stop - part.start),
                      pa.ListArray.from_arrays(pa.array(np.arange(0, len(found) + 1, len(MEASURES)), pa.int32()), found)],
-                    names=["quality", "measures"])
-
-    table = (docs.select("doc_id", "text").join(chosen, "doc_id").select("quality", "text")
-             .mapInArrow(measured, "quality int, measures array<double>").toArrow())
-    found = np.array(table["measures"].combine_chunks().flatten()).reshape(-1, len(MEASURES))
-    order = np.lexsort(found.T)  # rows arrive in no set order, and the pairs follow it
-    found, good = found[order], np.array(table["quality"])[order] == 1
-    return rank_pairs(found[good], found[~good], rows.get(0, 0) / max(1, sum(rows.values())))
+                    names=["doc_id", "measures"])
+
+    def packed(table: pa.Table) -> pa.Table:
+        found = np.array(table["measures"].combine_chunks().flatten()).reshape(-1, len(MEASURES))
+        order = np.lexsort(found.T)  # rows arrive in no set order
+        found, good = found[order], np.array(table["quality"])[order] == 1
+        return pa.table({"pack": table["pack"][:1], "bad": pa.array([found[~good].tobytes()]), "good": pa.array([found[good].tobytes()])})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    rows = materialize(docs.select("doc_id", "text").mapInArrow(measured, f"doc_id {kind}, measures array<double>").join(labels, "doc_id"))
+    packs = max(1, -(-rows.count() // size))
+    return materialize(rows.select(F.pmod(F.xxhash64("doc_id"), F.lit(packs)).alias("pack"), "quality", "measures")
+                       .groupBy("pack").applyInArrow(packed, "pack bigint, bad binary, good binary"))
+
+
+def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """A model from the ``text`` of ``docs`` and ``labels``, whose ``quality`` is
+    1 for the ids of good texts and 0 for those of bad ones.
+
+    Other labels and labels without a text don't count, repeated ones count
+    once, and an id labelled both ways counts as both. A missing text counts as
+    empty. All labelled texts are read whole, and the driver receives sums only.
+    """
+    labels = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
+    return rank_pairs(measured_packs(docs, labels))
 
 
 def score(docs: DataFrame, model: QualityModel, text: str = "text", name: str = "score") -> DataFrame:

@@ -60,3 +60,17 @@ def test_measures_of_a_run_of_texts():
     assert found["words"].tolist() == np.log1p([4, 0, 0, 0, 1]).tolist()
     assert found["repeated neighbours"].tolist() == [1 / 4, 0, 0, 0, 0]
     assert found["commonest word"].tolist() == [2 / 4, 0, 0, 0, 1]
+
+
+def test_every_labelled_text_counts(spark):
+    docs = made_up(spark)
+    packs = quality.measured_packs(docs.drop("quality"), docs.select("doc_id", "quality"), size=50)
+    found = quality._summed(packs, lambda found, kind: np.array([len(found)]), 1)[:, 0]
+    assert packs.count() > 4 and found.tolist() == [100, 300]
+    model = quality.rank_pairs(packs)
+    # The weights are where the loss over all pairs has no slope.
+    rows = [np.vstack([np.frombuffer(r[k]).reshape(-1, len(quality.MEASURES)) for r in packs.collect()]) for k in ("bad", "good")]
+    bad, good = (quality._hinges(r, model.knots) for r in rows)
+    wrong = 1 / (1 + np.exp((good @ model.weights)[:, None] - (bad @ model.weights)[None]))
+    slope = (wrong.sum(axis=1) @ good - wrong.sum(axis=0) @ bad) / wrong.size - quality.PENALTY * model.weights
+    assert np.abs(slope).max() < 1e-3
