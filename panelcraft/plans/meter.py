@@ -53,13 +53,18 @@ def valid_activity_rows(device_activity: DataFrame, first: int = FIRST_DATE_KEY,
     return valid, quarantined
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Each distinct row once. Rows are dealt by all their columns first, so a task
+    holds the distinct rows of a shuffle partition, not those of a whole scan split."""
+    return rows.repartition(*rows.columns).distinct()
+
+
 def ingest_device_activity(device_activity: DataFrame, output: str, quarantine: str,
                            first: int = FIRST_DATE_KEY, last: int = LAST_DATE_KEY) -> DataFrame:
     """Load the meter fact into a clean table partitioned by activity_date_key.
 
     Invalid date keys go to ``quarantine`` with their reason; exact repeated
-    valid rows are dropped (a distinct, combined map-side so a large group of
-    copies collapses before the shuffle). The distinct rows are then
+    valid rows are dropped (:func:`without_repeats`). The distinct rows are then
     rebalanced on the date key: adaptive execution packs each date into
     files of the advisory partition size and splits a hot date over several
     tasks, instead of every distinct task writing a small file into every
@@ -68,7 +73,7 @@ def ingest_device_activity(device_activity: DataFrame, output: str, quarantine:
     """
     spark = device_activity.sparkSession
     valid, quarantined = valid_activity_rows(device_activity, first, last)
-    (valid.distinct().hint("rebalance", "activity_date_key").write
+    (without_repeats(valid).hint("rebalance", "activity_date_key").write
      .partitionBy("activity_date_key").parquet(output))
     quarantined.write.parquet(quarantine)
     loaded = spark.read.schema(DEVICE_ACTIVITY).parquet(output)

@@ -38,3 +38,10 @@ def test_meter_filters_reach_the_scan(spark, sf0001):
 def test_report_side_tables_are_restricted_to_the_cohort(spark, sf0001):
     plan = _plan(cohort.cohort_report(PanelTables(spark, sf0001)))
     assert plan.count("LeftSemi") >= 5
+
+
+def test_ingest_deals_rows_before_it_drops_repeats(spark, sf0001):
+    rows = PanelTables(spark, sf0001).device_activity
+    plan = _plan(meter.without_repeats(rows.union(rows)))
+    assert plan.rindex("HashAggregate") < plan.index("Exchange")  # the plan lists its last step first
+    assert meter.without_repeats(rows.union(rows)).count() == rows.distinct().count()
