@@ -7,10 +7,15 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from panelcraft.llm.units import UnitEncoder
 
+# The most units of text that are encoded as one.
+JOINED = 1000
+
 
 def tokenizer_file(name: str) -> bytes:
     """The content of a vocabulary file: a path, or a name in the folder that
@@ -29,19 +34,37 @@ def whole_text_encoder(content: bytes) -> UnitEncoder:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
+    sizes = _sizes(tokenizer)
+
+    def encoded(texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts
+        """Units that never merge are encoded as one text, and the bytes that its
+        ids stand for tell where each unit ends."""
+        opens = [i for i, (before, unit) in enumerate(zip(chain([" "], units), units))
+                 if i % JOINED == 0 or unit[:1] != " " or unit[1:2].isspace() or before[-1:].isspace()]
+        found = encoded(["".join(units[a:b]) for a, b in zip(opens, chain(opens[1:], [len(units)]))])
+        ids = np.concatenate([np.empty(0, np.uint32), *(np.array(f, np.uint32) for f in found)])
+        read = np.concatenate([[0], np.cumsum(sizes[ids])])
+        ends = np.cumsum(pc.binary_length(pa.array(units, pa.large_string())).to_numpy())
+        places = np.minimum(np.searchsorted(read, ends), len(ids))
+        if len(units) and (read[-1] != ends[-1] or (read[places] != ends).any()):  # the file changes texts before it encodes them
+            found = encoded(units)
+            return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+        return ids, np.diff(places, prepend=0)
 
     return UnitEncoder(encode)
 
 
-@lru_cache(maxsize=2)
-def token_sizes(content: bytes) -> np.ndarray:
-    """The number of bytes that each id of a byte-level tokenizer file stands for."""
-    tokenizer = Tokenizer.from_buffer(content)
+def _sizes(tokenizer: Tokenizer) -> np.ndarray:
     sizes = np.ones(tokenizer.get_vocab_size(), np.int64)
     for token, i in tokenizer.get_vocab().items():  # one character stands for one byte
         sizes[i] = len(token)
     return sizes
+
+
+@lru_cache(maxsize=2)
+def token_sizes(content: bytes) -> np.ndarray:
+    """The number of bytes that each id of a byte-level tokenizer file stands for."""
+    return _sizes(Tokenizer.from_buffer(content))

@@ -154,7 +154,7 @@ def rank_pairs(packs: DataFrame, rounds: int = 30) -> QualityModel:
     knots = np.array([values[np.searchsorted(upto, np.array(KNOTS) * upto[-1])] for _, (values, upto) in sorted(_counted(packs, lambda found: found).items())])
     size, places = len(MEASURES) * (1 + len(KNOTS)), len(GRID)
     mean = _summed(packs, lambda found, kind: _hinges(found, knots).sum(axis=0), size).sum(axis=0) / n.sum()
-    loses = 1 / (1 + np.exp(GRID[None, :] - GRID[:, None]))  # the chance that the first, of lower or higher strength, is preferred
+    loses = 1 / (1 + np.exp(GRID[None, :] - GRID[:, None]))  # the chance that a text of the first strength is preferred to one of the second
     weights = np.zeros(size)
     for _ in range(rounds):
         bad, good = _summed(packs, lambda found, kind: np.bincount(_places((_hinges(found, knots) - mean) @ weights), minlength=places), places) / n[:, None]
