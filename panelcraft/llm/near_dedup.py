@@ -29,6 +29,9 @@ SKETCH = 64
 # Bits of a set's parity.
 PARITY = 1024
 
+# Marks by which documents are picked, in words of 64.
+MARKS = 1 << 24
+
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -79,6 +82,21 @@ def sketch_texts(docs: DataFrame, width: int, size: int | None = None) -> DataFr
             .mapInArrow(sketched, "doc_id bigint, n_shingles bigint, sum_1 bigint, sum_2 bigint, sketch array<bigint>, parity array<bigint>"))
 
 
+def picked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in ``ids``, without a shuffle of all texts.
+
+    Each id sets one of :data:`MARKS` marks, about ten megabytes at most, which go
+    to every task. Only documents whose mark is set meet the ids themselves.
+    """
+    mark = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(MARKS))
+    bit = F.expr("shiftleft(1L, CAST(mark % 64 AS INT))")
+    marks = (ids.select(mark.alias("mark")).groupBy(F.shiftright("mark", 6).alias("word")).agg(F.bit_or(bit).alias("bits")))
+    likely = (docs.withColumn("mark", mark).withColumn("word", F.shiftright("mark", 6)).join(F.broadcast(marks), "word")
+              .where(F.col("bits").bitwiseAND(bit) != 0).select(*docs.columns))
+    # Not a semi join, which Spark would move ahead of the marks.
+    return likely.join(ids.distinct(), "doc_id").select(*docs.columns)
+
+
 def run_length(percent: int, size: int, missed: float = 2e-6) -> int:
     """How many neighbours in a row two similar texts surely share somewhere
     among ``size`` retained values of their union. Each is shared with a chance
@@ -139,8 +157,8 @@ def _linked(candidates: DataFrame, links: DataFrame | None, docs: DataFrame, wid
         chosen = candidates.select("a", "b")
         if likeliest:
             chosen = materialize(candidates.groupBy("a").agg(F.max_by("b", F.struct("estimate", "b")).alias("b")))
-        named = chosen.select(F.col("a").alias("doc_id")).union(chosen.select("b")).distinct()
-        sets = materialize(sketch_texts(docs.join(named, "doc_id", "left_semi"), width)
+        named = chosen.select(F.col("a").alias("doc_id")).union(chosen.select("b"))
+        sets = materialize(sketch_texts(picked(docs, named), width)
                            .select("doc_id", F.col("sketch").alias("shingles")))
         pairs = chosen
         for side in "ab":
@@ -168,7 +186,7 @@ def crossing_pairs(texts: DataFrame, docs: DataFrame, width: int, percent: int)
     shingles of their own. Two texts also differ in at least as many shingles as
     their parities differ in bits, which parts most texts of one source.
     """
-    sets = materialize(sketch_texts(docs.join(texts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"), width)
+    sets = materialize(sketch_texts(picked(docs, texts.select(F.col("id").alias("doc_id"))), width)
                        .select(F.col("doc_id").alias("id"), "sketch", "parity"))
     values = sets.select("id", F.explode("sketch").alias("value"))
     groups = values.join(texts, "id").groupBy("value").agg(

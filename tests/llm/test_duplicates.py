@@ -34,6 +34,20 @@ def check_near(spark, texts, width):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(sets[i]), g, g == i) for i, g in wanted.items()}
 
 
+def test_texts_are_picked_before_they_are_shuffled(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('word ', 50) AS text")
+    ids = spark.range(0, 3000, 100).withColumnRenamed("id", "doc_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than may be sent to all tasks
+    try:
+        found = near_dedup.picked(docs, ids)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in found.collect()) == list(range(0, 2000, 100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning(doc_id") < plan.index("BroadcastHashJoin")
+
+
 def test_near_duplicates_of_odd_texts(spark, texts):
     check_near(spark, texts, 2)
 
