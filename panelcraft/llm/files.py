@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 from itertools import chain
@@ -21,6 +22,24 @@ def tokenizer_file(name: str) -> bytes:
         return file.read()
 
 
+def _byte_letters() -> str:
+    """The character by which a byte-level vocabulary writes each byte: its own
+    where that is visible, else one of those from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in visible else next(others)) for b in range(256))
+
+
+def _splits_words(content: bytes) -> bool:
+    """Whether a tokenizer file leaves texts as they are and splits them by the
+    byte-level pattern alone, which never parts letters in a row."""
+    file = json.loads(content)
+    split = file["pre_tokenizer"] or {}
+    return (file["normalizer"] is None and file["truncation"] is None and file["padding"] is None
+            and split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"]
+            and (file["post_processor"] or split)["type"] == "ByteLevel" and all(t["special"] for t in file["added_tokens"]))
+
+
 @lru_cache(maxsize=2)
 def whole_text_encoder(content: bytes) -> UnitEncoder:
     """Encodes texts with a byte-level tokenizer file of the tokenizers
@@ -29,8 +48,19 @@ def whole_text_encoder(content: bytes) -> UnitEncoder:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
+    model, letters, direct = tokenizer.model, _byte_letters(), _splits_words(content)
+
     def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+        """A word of letters is one piece of the split pattern, so the model gets
+        it at once. All other units are split by the tokenizer."""
+        found: list[list[int]] = [[]] * len(units)
+        words = [i for i, u in enumerate(units) if (u[1:] if u[:1] == " " else u).isalpha()] if direct else []
+        written = "\n".join([units[i] for i in words]).encode().decode("latin-1").translate(letters)
+        for i, word in zip(words, written.split(letters[10])):
+            found[i] = [token.id for token in model.tokenize(word)]
+        rest = [i for i, ids in enumerate(found) if not ids]
+        for i, e in zip(rest, tokenizer.encode_batch_fast([units[i] for i in rest], add_special_tokens=False)):
+            found[i] = e.ids
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts
 

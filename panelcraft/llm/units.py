@@ -18,16 +18,32 @@ import pyarrow.compute as pc
 # Unicode white space, as the split patterns of the tokenizers define it.
 SPACE = "\t-\r \x85\xa0  -     　"
 _OTHER = SPACE.replace(" ", "", 1)
+_WHITE = frozenset(filter(re.compile(f"[{SPACE}]").match, map(chr, range(0x3001))))
 _JOINT = re.compile(f"(?<=[^{SPACE}]) (?=[^{SPACE}])")
 _RUN = re.compile(f"[{_OTHER}](?:(?<= [{_OTHER}])| )")
 
+# Marks that form one token or more of their own after a letter. An apostrophe can open a short form.
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
 # Texts are encoded in runs of about this many characters.
 RUN_CHARS = 1 << 19
 
 
 def cut(text: str) -> list[str]:
-    """The units of a text. The first starts with an added space, which marks
-    that none stood before it; every other unit lost one."""
+    """The units of a text. The first of a line starts with an added space, which
+    marks that none stood before it, as does a line break; every other unit lost one."""
+    lines = text.split("\n")
+    if len(lines) == 1 or any(not line or line[0] in _WHITE or line[-1] in _WHITE for line in lines):
+        return _cut_line(text)
+    # A single line break between visible characters is a token of its own.
+    parts = _cut_line(lines[0])
+    for line in lines[1:]:
+        parts.append(" \n")
+        parts += _cut_line(line)
+    return parts
+
+
+def _cut_line(text: str) -> list[str]:
     parts = text.split(" ")
     if "" in parts or _RUN.search(text):
         parts = _JOINT.split(text)
@@ -80,8 +96,9 @@ class UnitEncoder:
     """Encodes texts through ``encode``, which maps a list of unit texts to
     their ids, one after another, and the number of ids of each.
 
-    The memory of known units is emptied once it holds ``most_units`` of them
-    or ``most_chars`` characters, so it stays bounded however many texts pass.
+    Once the memory of known units holds ``most_units`` of them or ``most_chars``
+    characters, only those that came up again are kept, or none if they are more
+    than half, so it stays bounded however many texts pass.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
@@ -94,6 +111,23 @@ class UnitEncoder:
         self.slots, self.chars = _Slots(), 0
         self.ids, self.used = np.empty(1 << 16, np.uint32), 0
         self.starts, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        self.again = np.zeros(0, bool)
+
+    def _thin(self) -> None:
+        """Forgets the units that came up in one run of texts only."""
+        known = np.flatnonzero(self.again)
+        units = [unit for unit, again in zip(self.slots, self.again.tolist()) if again]
+        chars = sum(map(len, units))
+        ids, counts = self._take(known)
+        self.forget()
+        if 2 * len(units) > self.most_units or 2 * chars > self.most_chars:
+            return
+        for unit in units:
+            self.slots[unit]
+        self.slots.new.clear()
+        self.chars = chars
+        self.starts, self.counts, self.again = (np.zeros(len(units), t) for t in (np.int64, np.int64, bool))
+        self._add(np.arange(len(units)), ids, counts)
 
     def _add(self, slots: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> None:
         while self.used + len(ids) > len(self.ids):
@@ -110,19 +144,19 @@ class UnitEncoder:
         return self.ids[at], counts
 
     def _learn(self) -> None:
-        """Encodes the units seen for the first time. A closing comma or stop
-        after a letter is a token of its own, so those units are made of the
-        unit without it and the mark."""
+        """Encodes the units seen for the first time. Tokens never reach from a
+        letter into the marks after it, so units that close with marks are made
+        of the unit without them and the marks."""
         new = self.slots.new
         if not new:
             return
         first = len(self.slots) - len(new)
-        closed = [(first + i, self.slots[u[:-1]], self.slots[" " + u[-1]])
-                  for i, u in enumerate(new[:]) if u[-1] in ",." and u[-2:-1].isalpha()]
+        closed = [(first + i, self.slots[bare], self.slots[" " + u[len(bare):]])
+                  for i, u in enumerate(new[:]) if u[-1] in MARKS and (bare := u.rstrip(MARKS))[-1:].isalpha()]
         more = len(self.slots) - len(self.starts)
         self.starts, self.counts = (np.concatenate([x, np.zeros(more, np.int64)]) for x in (self.starts, self.counts))
         made = np.array(closed, np.int64).reshape(-1, 3)
-        # A unit without its mark can itself be new, and it never ends in one after a letter.
+        # A unit without its marks can itself be new, and it never ends in one.
         rest = np.setdiff1d(np.arange(first, len(self.slots)), made[:, 0])
         self._add(rest, *self.encode([plain(new[i]) for i in rest - first]))
         if closed:
@@ -135,7 +169,8 @@ class UnitEncoder:
         """All ids of the texts, one text after another, and each text's count.
         A missing text has none."""
         if len(self.slots) > self.most_units or self.chars > self.most_chars:
-            self.forget()
+            self._thin()
+        known = len(self.slots)
         units: list[str] = []
         ends = np.zeros(len(texts) + 1, np.int64)
         for i, text in enumerate(texts):
@@ -144,5 +179,7 @@ class UnitEncoder:
             ends[i + 1] = len(units)
         slots = np.fromiter(map(self.slots.__getitem__, units), np.int64, len(units))
         self._learn()
+        self.again = np.concatenate([self.again, np.zeros(len(self.slots) - len(self.again), bool)])
+        self.again[slots[slots < known]] = True
         ids, counts = self._take(slots)
         return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[ends])

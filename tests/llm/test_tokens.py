@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelcraft.llm import byte_bpe, section_tokens, token_store
-from panelcraft.llm.files import tokenizer_file
+from panelcraft.llm.files import tokenizer_file, whole_text_encoder
+from panelcraft.llm.units import UnitEncoder
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -49,6 +50,30 @@ def test_random_strings_of_awkward_characters(ranks):
     assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [own.encode_ordinary(t) for t in made]
 
 
+def test_whole_texts_equal_library_with_little_memory(library):
+    encode, rng = whole_text_encoder.__wrapped__(tokenizer_file(token_store.TOKENIZER)), random.Random(6)
+    encode.most_units = 1000
+    for _ in range(8):
+        # Made up for the test.
+        made = ["".join(rng.choices("ab the\n\t  \x85　éñ日🙂'sS'll12½.,!$%-_&", k=rng.randint(0, 50))) for _ in range(400)]
+        ids, counts = encode(made)
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library(t) for t in made]
+
+
+def test_units_that_came_up_again_are_encoded_once():
+    seen = []
+
+    def encode(units):
+        seen.extend(units)
+        return np.array([len(u) for u in units], np.uint32), np.ones(len(units), np.int64)
+
+    encoder = UnitEncoder(encode, most_units=20)
+    for i in range(10):
+        encoder(["common words " + " ".join(f"rare{i}x{j}" for j in range(10))])
+    assert seen.count("common") == seen.count(" words") == 1
+    assert len(encoder.slots) <= 20 + 12
+
+
 def test_empty_table(no_docs, spark, scratch):
     assert byte_bpe.decode(byte_bpe.encode(no_docs)).count() == 0
     assert section_tokens.count_by_section(no_docs, section_tokens.line_spans(F.col("text"))).count() == 0
