@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from panelcraft.llm.workers import no_cycle_search
+
 # Unicode white space, as the split patterns of the tokenizers define it.
 SPACE = "\t-\r \x85\xa0  -     　"
 _OTHER = SPACE.replace(" ", "", 1)
@@ -165,6 +167,7 @@ class UnitEncoder:
         self.chars += sum(map(len, new))
         new.clear()
 
+    @no_cycle_search()
     def __call__(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after another, and each text's count.
         A missing text has none."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import zlib
@@ -74,6 +75,17 @@ def test_units_that_came_up_again_are_encoded_once():
     assert len(encoder.slots) <= 20 + 12
 
 
+def test_no_search_for_cycles_while_encoding():
+    searching = []
+
+    def encode(units):
+        searching.append(gc.isenabled())
+        return np.zeros(len(units), np.uint32), np.ones(len(units), np.int64)
+
+    UnitEncoder(encode)(["some words"])
+    assert searching == [False] and gc.isenabled()
+
+
 def test_empty_table(no_docs, spark, scratch):
     assert byte_bpe.decode(byte_bpe.encode(no_docs)).count() == 0
     assert section_tokens.count_by_section(no_docs, section_tokens.line_spans(F.col("text"))).count() == 0
