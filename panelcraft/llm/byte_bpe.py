@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from panelcraft.llm.files import tokenizer_file
 from panelcraft.llm.units import SPACE, UnitEncoder, text_lists
+from panelcraft.llm.workers import release_memory
 from panelcraft.sources.tables import table_path
 
 # The split pattern of the rank files: contractions, words, numbers, marks, space.
@@ -261,7 +262,9 @@ def encode(docs: DataFrame, rank_file: str | None = None, text: str = "text", id
             values = np.concatenate([i for i, _ in found]) if found else np.empty(0, np.uint32)
             ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
             yield pa.ListArray.from_arrays(ends, values.view(np.int32))
+            del texts, found, counts, values, ends
         codec.unit.forget()  # the worker may serve other operators next
+        release_memory()
 
     return docs.withColumn(ids, encoded(F.col(text)))
 

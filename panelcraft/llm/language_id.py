@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcraft.llm.columns import spare_name
 from panelcraft.llm.units import text_lists
+from panelcraft.llm.workers import release_memory
 from panelcraft.sources.tables import table_path
 
 ORDERS = (1, 2, 3)
@@ -123,13 +124,17 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     shared = docs.sparkSession.sparkContext.broadcast(model)  # languages x buckets
 
     @F.arrow_udf("struct<lang: string, score: double>")
-    def predicted(column: pa.Array) -> pa.Array:
-        model, names, scores = shared.value, [], []
-        for texts in text_lists(column, 1 << 17):  # n-grams of a run fit the processor's cache
-            found = posteriors(texts, model)
-            names += [model.languages[i] for i in found.argmax(axis=1)]
-            scores += found.max(axis=1).tolist()
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
+    def predicted(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = shared.value
+        for column in columns:
+            names, scores = [], []
+            for texts in text_lists(column, 1 << 17):  # n-grams of a run fit the processor's cache
+                found = posteriors(texts, model)
+                names += [model.languages[i] for i in found.argmax(axis=1)]
+                scores += found.max(axis=1).tolist()
+            yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang", "score"])
+            del column
+        release_memory()
 
     lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     if not model.languages:

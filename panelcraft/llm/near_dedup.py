@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.words import mix, text_runs, word_hashes
+from panelcraft.llm.workers import release_memory
 from panelcraft.operators.components import connected_components
 from panelcraft.session import materialize
 from panelcraft.sources.tables import table_path
@@ -77,6 +78,9 @@ def sketch_texts(docs: DataFrame, width: int, size: int | None = None) -> DataFr
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept).view(np.int64))),
                     pa.array([parity(s) for s in sets], pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "sum_1", "sum_2", "sketch", "parity"])
+                del data, places, sets, kept
+            del batch
+        release_memory()
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(sketched, "doc_id bigint, n_shingles bigint, sum_1 bigint, sum_2 bigint, sketch array<bigint>, parity array<bigint>"))
