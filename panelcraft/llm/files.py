@@ -10,7 +10,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-from panelcraft.llm.units import UnitEncoder
+from panelcraft.llm.units import ColumnEncoder
 
 
 def tokenizer_file(name: str) -> bytes:
@@ -22,12 +22,12 @@ def tokenizer_file(name: str) -> bytes:
         return file.read()
 
 
-def _byte_letters() -> str:
-    """The character by which a byte-level vocabulary writes each byte: its own
-    where that is visible, else one of those from 256 on."""
+def _byte_letters() -> np.ndarray:
+    """The code of the character by which a byte-level vocabulary writes each
+    byte: its own where that is visible, else one of those from 256 on."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
-    return "".join(chr(b if b in visible else next(others)) for b in range(256))
+    return np.array([b if b in visible else next(others) for b in range(256)], "<u4")
 
 
 def _splits_words(content: bytes) -> bool:
@@ -41,7 +41,7 @@ def _splits_words(content: bytes) -> bool:
 
 
 @lru_cache(maxsize=2)
-def whole_text_encoder(content: bytes) -> UnitEncoder:
+def whole_text_encoder(content: bytes) -> ColumnEncoder:
     """Encodes texts with a byte-level tokenizer file of the tokenizers
     library, without special tokens. One for each Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
@@ -55,8 +55,9 @@ def whole_text_encoder(content: bytes) -> UnitEncoder:
         it at once. All other units are split by the tokenizer."""
         found: list[list[int]] = [[]] * len(units)
         words = [i for i, u in enumerate(units) if (u[1:] if u[:1] == " " else u).isalpha()] if direct else []
-        written = "\n".join([units[i] for i in words]).encode().decode("latin-1").translate(letters)
-        for i, word in zip(words, written.split(letters[10])):
+        data = np.frombuffer("\n".join([units[i] for i in words]).encode(), np.uint8)
+        written = letters[data].tobytes().decode("utf-32-le")
+        for i, word in zip(words, written.split(chr(letters[10]))):
             found[i] = [token.id for token in model.tokenize(word)]
         rest = [i for i, ids in enumerate(found) if not ids]
         for i, e in zip(rest, tokenizer.encode_batch_fast([units[i] for i in rest], add_special_tokens=False)):
@@ -64,7 +65,7 @@ def whole_text_encoder(content: bytes) -> UnitEncoder:
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts
 
-    return UnitEncoder(encode)
+    return ColumnEncoder(encode)
 
 
 @lru_cache(maxsize=2)

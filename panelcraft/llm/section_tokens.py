@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcraft.llm.columns import spare_name
 from panelcraft.llm.files import token_sizes, tokenizer_file, whole_text_encoder
 from panelcraft.llm.token_store import TOKENIZER
-from panelcraft.llm.units import runs
+from panelcraft.llm.units import COLUMN_CHARS, runs
 from panelcraft.sources.tables import table_path
 
 SPANS = "array<struct<start: int, end: int>>"
@@ -60,7 +60,7 @@ def count_by_section(docs: DataFrame, sections: Column, rule: str = "first", tok
         first, last = (flat.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
         borders = np.concatenate([[0], np.cumsum(bounds)])
         totals, shares = [], []
-        for part in runs(texts):
+        for part in runs(texts, COLUMN_CHARS):
             ids, counts = encode(texts[part])
             ends = np.cumsum(counts)
             for i, (a, b) in enumerate(zip(ends - counts, ends), part.start):

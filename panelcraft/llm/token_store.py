@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from panelcraft.llm.files import tokenizer_file, whole_text_encoder
-from panelcraft.llm.units import runs
+from panelcraft.llm.units import COLUMN_CHARS, runs
 from panelcraft.session import work_dir
 from panelcraft.sources.tables import table_path
 
@@ -86,7 +86,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str | None = None, end_id
 
         for batch in batches:
             doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for part in runs(texts, 1 << 20):
+            for part in runs(texts, COLUMN_CHARS):
                 ids, counts = encode(texts[part])
                 names += doc_ids[part]
                 sizes.append(counts + 1)

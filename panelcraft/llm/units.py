@@ -9,7 +9,7 @@ without changing the result.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,8 @@ MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 # Texts are encoded in runs of about this many characters.
 RUN_CHARS = 1 << 19
+# A :class:`ColumnEncoder` takes longer runs, in which more words come up again.
+COLUMN_CHARS = 1 << 22
 
 
 def cut(text: str) -> list[str]:
@@ -186,3 +188,85 @@ class UnitEncoder:
         self.again[slots[slots < known]] = True
         ids, counts = self._take(slots)
         return ids, np.diff(np.concatenate([[0], np.cumsum(counts)])[ends])
+
+
+def _pairs(chars: Iterable[str], end: bool) -> np.ndarray:
+    """For every pair of bytes, whether it can be the last (``end``) or the
+    first two bytes of a text that ends or begins with one of ``chars``."""
+    table = np.zeros((256, 256), bool)
+    for code in map(str.encode, chars):
+        if len(code) > 1:
+            table[tuple(code[-2:] if end else code[:2])] = True
+        else:
+            table[(slice(None), code[0]) if end else code[0]] = True
+    return table
+
+
+# Some visible characters share their pair with white space. No cut is made beside them, which changes no ids.
+_WHITE_BEFORE, _WHITE_AFTER = _pairs(_WHITE, end=True), _pairs(_WHITE, end=False)
+_LETTER_BEFORE = _pairs(filter(str.isalpha, map(chr, range(0x800))), end=True)
+_IS_MARK = np.isin(np.arange(256), list(MARKS.encode()))
+
+
+def unit_starts(data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """Where the units of texts begin, whose UTF-8 bytes lie one after another
+    and begin at ``borders``. A unit begins with each text, with a single space
+    or line break between visible characters, after such a line break, and with
+    a mark after a letter. No token reaches across these places."""
+    padded = np.pad(data, 2)
+    first = np.zeros(len(data) + 1, bool)
+    first[borders] = True
+    gaps = np.flatnonzero((data == 32) | (data == 10))
+    gaps = gaps[~(_WHITE_BEFORE[padded[gaps], padded[gaps + 1]] | _WHITE_AFTER[padded[gaps + 3], padded[gaps + 4]])]
+    first[gaps] = True
+    first[gaps[data[gaps] == 10] + 1] = True
+    marks = np.flatnonzero(_IS_MARK[data])
+    first[marks[_LETTER_BEFORE[padded[marks], padded[marks + 1]]]] = True
+    return np.flatnonzero(first[:-1])
+
+
+class ColumnEncoder(UnitEncoder):
+    """A :class:`UnitEncoder` that cuts and numbers units as Arrow columns, so
+    only units seen for the first time are made into Python strings. Each call
+    numbers the known units again, which pays for runs of ``COLUMN_CHARS``."""
+
+    def forget(self) -> None:
+        super().forget()
+        self.slots = pa.array([], pa.large_string())
+
+    def _thin(self) -> None:
+        known = np.flatnonzero(self.again)
+        units, (ids, counts) = self.slots.take(pa.array(known)), self._take(known)
+        self.forget()
+        if 2 * len(units) <= self.most_units and 2 * units.nbytes <= self.most_chars:
+            self._keep(units, ids, counts)
+
+    def _keep(self, units: pa.Array, ids: np.ndarray, counts: np.ndarray) -> None:
+        """Adds units that are not known yet."""
+        first, more = len(self.slots), len(units)
+        self.slots = pa.concat_arrays([self.slots, units])
+        self.chars = self.slots.nbytes
+        self.starts, self.counts, self.again = (
+            np.concatenate([x, np.zeros(more, x.dtype)]) for x in (self.starts, self.counts, self.again))
+        self._add(np.arange(first, first + more), ids, counts)
+
+    @no_cycle_search()
+    def __call__(self, texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.slots) > self.most_units or self.chars > self.most_chars:
+            self._thin()
+        known = len(self.slots)
+        _, borders, data = pa.array([text or "" for text in texts], pa.large_string()).buffers()
+        borders = np.frombuffer(borders, np.int64)[:len(texts) + 1]
+        starts = unit_starts(np.frombuffer(data, np.uint8)[:borders[-1]], borders)
+        units = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(np.append(starts, borders[-1])), data])
+        units = units.dictionary_encode()
+        # Known units come first and differ, so each gets its slot as its number again.
+        numbered = pa.concat_arrays([self.slots, units.dictionary]).dictionary_encode()
+        found = numbered.indices.to_numpy()[known:]
+        self.again[found[found < known]] = True
+        slots = found[units.indices.to_numpy()]
+        if new := numbered.dictionary[known:].to_pylist():
+            self._keep(pa.array(new, pa.large_string()), *self.encode(new))
+        ids, counts = self._take(slots)
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        return ids, np.diff(ends[np.searchsorted(starts, borders)])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import os
 import random
+import sys
 import zlib
 
 import numpy as np
@@ -15,7 +16,7 @@ from tokenizers import Tokenizer
 
 from panelcraft.llm import byte_bpe, section_tokens, token_store
 from panelcraft.llm.files import tokenizer_file, whole_text_encoder
-from panelcraft.llm.units import UnitEncoder
+from panelcraft.llm.units import ColumnEncoder, UnitEncoder, unit_starts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -75,6 +76,55 @@ def test_units_that_came_up_again_are_encoded_once():
     assert len(encoder.slots) <= 20 + 12
 
 
+def test_repeated_words_are_not_made_into_strings():
+    encoder, held = whole_text_encoder.__wrapped__(tokenizer_file(token_store.TOKENIZER)), []
+    encode = encoder.encode
+
+    def counted(units):
+        held.append(sys.getallocatedblocks())
+        return encode(units)
+
+    encoder.encode = counted
+    text = "some words " * 50_000
+    before = sys.getallocatedblocks()
+    encoder([text])
+    assert held[0] - before < 10_000
+
+
+def test_whole_texts_equal_library_beside_marks_and_rare_spaces(library):
+    encode, rng = whole_text_encoder.__wrapped__(tokenizer_file(token_store.TOKENIZER)), random.Random(7)
+    # Made up for the test.
+    made = ["".join(rng.choices("aZß×÷жकी語“”—…\u2003\u3000\u1680\xa0\x1c\x85 \n,.'!-9", k=rng.randint(0, 30))) for _ in range(4000)]
+    made += ["", None, " ", "\n", ",", "a\n", "\na", " a", "a "]
+    ids, counts = encode(made)
+    assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [library(t) for t in made]
+
+
+def test_units_begin_with_single_spaces_line_breaks_and_closing_marks():
+    texts = ["One two, été.", "", "a  b\nc", "\n\nd's"]
+    data = "".join(texts).encode()
+    borders = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    starts = [*unit_starts(np.frombuffer(data, np.uint8), borders), len(data)]
+    units = [data[a:b].decode() for a, b in zip(starts, starts[1:])]
+    assert units == ["One", " two", ",", " été", ".", "a  b", "\n", "c", "\n\nd's"]
+
+
+def test_column_encoder_keeps_units_that_came_up_again():
+    seen = []
+
+    def encode(units):
+        seen.extend(units)
+        return np.array([len(u) for u in units], np.uint32), np.ones(len(units), np.int64)
+
+    encoder = ColumnEncoder(encode, most_units=20)
+    for i in range(10):
+        text = "common words " + " ".join(f"rare{i}x{j}" for j in range(10))
+        ids, counts = encoder([text, None])
+        assert (ids.tolist(), counts.tolist()) == ([6, 6] + [8] * 10, [12, 0])
+    assert seen.count("common") == seen.count(" words") == 1
+    assert len(encoder.slots) <= 20 + 12
+
+
 def test_no_search_for_cycles_while_encoding():
     searching = []
 
