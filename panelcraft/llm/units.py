@@ -30,7 +30,7 @@ MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 # Texts are encoded in runs of about this many characters.
 RUN_CHARS = 1 << 19
 # A :class:`ColumnEncoder` takes longer runs, in which more words come up again.
-COLUMN_CHARS = 1 << 22
+COLUMN_CHARS = 1 << 21
 
 
 def cut(text: str) -> list[str]:
